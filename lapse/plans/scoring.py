@@ -123,18 +123,6 @@ def long_impacts(impacts: DataFrame, model: TR.TreeModel, key: str = "msno") ->
         key, F.col("feature_index").cast("int"), names[F.col("feature_index")].alias("feature"), "impact")
 
 
-def top_impacts(impacts_col, model: TR.TreeModel, top_n) -> "F.Column":
-    """Array of (feature, impact): descending |impact|, ties by feature order, first top_n, rounded after."""
-    names = F.array(*[F.lit(f) for f in model.features])
-    idx = F.sequence(F.lit(0), F.size(impacts_col) - 1)
-    entries = F.transform(idx, lambda i: F.struct(
-        (-F.abs(impacts_col[i])).alias("k"), i.alias("i"), names[i].alias("feature"),
-        impacts_col[i].alias("impact")))
-    top = F.slice(F.array_sort(entries), 1, top_n)
-    return F.transform(top, lambda e: F.struct(e["feature"].alias("feature"),
-                                               F.bround(e["impact"], 4).alias("impact")))
-
-
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (subscriber, model feature) exact Shapley impact in log-odds."""
     model = stored_model(spark, data_dir)
@@ -164,7 +152,7 @@ def explain_feature_table(spark: SparkSession, data_dir: str, top_n: int = 10) -
     imp = feature_impacts(spark, scored, model,
                           key_cols=("msno", "churn_probability", "churn_prediction"))
     return imp.select("msno", "churn_probability", "churn_prediction",
-                      top_impacts(F.col(SH.IMPACTS_COLUMN), model, F.lit(top_n)).alias("top_features"))
+                      SH.top_impacts(F.col(SH.IMPACTS_COLUMN), model, F.lit(top_n)).alias("top_features"))
 
 
 def top_risk_subscribers_explained(spark: SparkSession, data_dir: str, k: int = 100,
@@ -181,7 +169,7 @@ def top_risk_subscribers_explained(spark: SparkSession, data_dir: str, k: int =
     imp = feature_impacts(spark, top, model, key_cols=("msno", "churn_probability"))
     w = Window.orderBy(F.desc("churn_probability"), F.asc("msno"))
     return imp.select(F.row_number().over(w).cast("int").alias("rank"), "msno", "churn_probability",
-                      top_impacts(F.col(SH.IMPACTS_COLUMN), model, F.lit(top_n)).alias("top_features"))
+                      SH.top_impacts(F.col(SH.IMPACTS_COLUMN), model, F.lit(top_n)).alias("top_features"))
 
 
 def log_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
