@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapse.operators.trees import TreeModel
+from lapse.session import ship_code_by_value
+
+ship_code_by_value()
 
 # A leaf whose path splits on more distinct features than this would need a
 # 2^k table; such depths do not occur in boosted trees of a few levels.

@@ -15,14 +15,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapse.functions.numeric import sigmoid
+from lapse.session import ship_code_by_value
+
+ship_code_by_value()
 
 # Largest node table collected to build a scoring plan (1,000 trees of 2,047 nodes).
 MAX_MODEL_NODES = 2_048_000
+# Models up to this many nodes score as JVM expressions; larger ones score in a
+# vectorised NumPy kernel, since a very large expression is costly to plan and
+# to ship with every task.
+MAX_EXPRESSION_NODES = 12_000
 DECISION_THRESHOLD = 0.5
 
 
@@ -157,12 +166,86 @@ def margin_expr(model: TreeModel, available: set[str] | None = None,
 
 def score(df: DataFrame, model: TreeModel, keep=("msno",)) -> DataFrame:
     """``keep`` columns plus churn_probability and churn_prediction for every row."""
-    m = margin_expr(model, set(df.columns))
-    p = sigmoid(m)
-    return df.select(*keep, p.alias("churn_probability")).withColumn(
+    if model.num_nodes > MAX_EXPRESSION_NODES:
+        present = set(df.columns)
+        staged = df.select(*keep, *[feature_value(model, f, present).alias(f"_f{i}")
+                                    for i, f in enumerate(model.features)])
+        scored = margin_batches(staged, model, list(keep), [f"_f{i}" for i in range(len(model.features))])
+        p = sigmoid(F.col("_margin"))
+    else:
+        scored, p = df, sigmoid(margin_expr(model, set(df.columns)))
+    return scored.select(*keep, p.alias("churn_probability")).withColumn(
         "churn_prediction", (F.col("churn_probability") >= DECISION_THRESHOLD).cast("int"))
 
 
+@dataclass
+class _Arrays:
+    """A tree ensemble as flat arrays, for the NumPy scorer."""
+    feature: np.ndarray     # per node: model feature index, -1 at leaves
+    threshold: np.ndarray
+    left: np.ndarray        # per node: flat index of the left child
+    right: np.ndarray
+    value: np.ndarray       # leaf value (0 at inner nodes)
+    roots: np.ndarray       # flat index of each tree's root, in tree order
+    depth: int
+
+
+def _arrays(model: TreeModel) -> _Arrays:
+    index = {f: i for i, f in enumerate(model.features)}
+    feature, threshold, left, right, value, roots = [], [], [], [], [], []
+    depth = 0
+    for nodes in model.trees:
+        base = len(feature)
+        order = {nid: base + k for k, nid in enumerate(sorted(nodes))}
+        roots.append(order[0])
+        depth = max(depth, tree_depth(nodes))
+        for nid in sorted(nodes):
+            n = nodes[nid]
+            leaf = n.is_leaf
+            feature.append(-1 if leaf else index.get(n.feature, len(model.features)))
+            threshold.append(0.0 if leaf else float(n.threshold))
+            left.append(order[nid] if leaf else order[n.left])
+            right.append(order[nid] if leaf else order[n.right])
+            value.append(float(n.leaf_value) if leaf else 0.0)
+    return _Arrays(np.array(feature), np.array(threshold), np.array(left), np.array(right),
+                   np.array(value), np.array(roots), depth)
+
+
+def margins(arrays: _Arrays, x: np.ndarray) -> np.ndarray:
+    """Sum of reached leaf values per row, accumulated tree by tree from 0.0."""
+    n = x.shape[0]
+    xz = np.concatenate([x, np.zeros((n, 1))], axis=1)   # unknown features read 0
+    rows = np.arange(n)
+    out = np.zeros(n)
+    for root in arrays.roots:
+        cur = np.full(n, root)
+        for _ in range(arrays.depth):
+            f = arrays.feature[cur]
+            inner = f >= 0
+            go_left = xz[rows, np.where(inner, f, 0)] <= arrays.threshold[cur]
+            cur = np.where(inner, np.where(go_left, arrays.left[cur], arrays.right[cur]), cur)
+        out = out + arrays.value[cur]
+    return out
+
+
+def margin_batches(df: DataFrame, model: TreeModel, keep: list[str], value_cols: list[str]) -> DataFrame:
+    """``keep`` plus ``_margin`` computed by the NumPy scorer inside ``mapInArrow``."""
+    import pyarrow as pa
+    arrays = _arrays(model)
+    out_schema = T.StructType([f for f in df.schema.fields if f.name in keep]
+                              + [T.StructField("_margin", T.DoubleType())])
+
+    def run(batches):
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float)
+                                 for c in value_cols]) if value_cols else np.zeros((len(batch), 0))
+            m = margins(arrays, x) if len(batch) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch.column(k) for k in keep] + [pa.array(m)],
+                                             names=keep + ["_margin"])
+
+    return df.mapInArrow(run, out_schema)
+
+
 # ------------------------------------------------------------------ model facts
 
 

@@ -112,7 +112,7 @@ def feature_impacts(spark: SparkSession, feats: DataFrame, model: TR.TreeModel,
     """``key_cols`` plus ``impacts`` (array in model feature order) for every row."""
     tables = SH.build_tables(model)
     present = set(feats.columns)
-    cols = [F.col(f) if f in present else F.lit(0.0) for f in model.features]
+    cols = [TR.feature_value(model, f, present) for f in model.features]
     staged = feats.select(*key_cols, *[c.alias(f"_f{i}") for i, c in enumerate(cols)])
     return SH.with_impacts(staged, tables, list(key_cols), [f"_f{i}" for i in range(len(cols))])
 

@@ -17,11 +17,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def get_or_create_session(master: str = "local[*]", app_name: str = "lapse",
-                          shuffle_partitions: int = 8) -> SparkSession:
+                          shuffle_partitions: int = 8, driver_memory: str = "16g") -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, no web UI."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -49,6 +50,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def ship_code_by_value() -> None:
+    """Pickle this package's functions by value into Python worker closures.
+
+    Shapley values and large-model scoring run in Python workers; with this
+    the workers need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', which works for local paths and URIs alike."""
     out = root.rstrip("/")
