@@ -95,6 +95,12 @@ def aligned_value(features: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at(features, F.lit(name)), F.lit(0.0))
 
 
+def aligned_value_sql(features_column: str, name: str) -> str:
+    """SQL of :func:`aligned_value` for a map column, for use inside compiled model expressions."""
+    from lapse.operators.trees import sql_string
+    return f"coalesce(try_element_at(`{features_column}`, {sql_string(name)}), 0.0D)"
+
+
 def features_json(features: Column) -> Column:
     """JSON text of the feature map; NULL for an empty map."""
     return F.when(F.size(features) > 0, F.to_json(features))

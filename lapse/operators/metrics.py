@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.numeric import EPSILON, clip
+from lapse.session import cut_lineage
 
 ROWS_PER_BUCKET = 100_000
 MAX_BUCKETS = 10_000
@@ -81,7 +82,7 @@ def evaluation(scored: DataFrame, score_col: str = "p", label_col: str = "y",
     sum, a tied pair counting one half, NULL when a class is absent.
     """
     group_cols = list(group_cols)
-    counts = score_counts(scored, score_col, label_col, group_cols)
+    counts = cut_lineage(score_counts(scored, score_col, label_col, group_cols))
     run = ordered_running_totals(counts, score_col, ["neg"], group_cols)
     pc = clip(F.col(score_col), EPSILON, 1.0 - EPSILON)
     loss = -(F.col("pos") * F.log(pc) + F.col("neg") * F.log(F.lit(1.0) - pc))
@@ -99,7 +100,7 @@ def evaluation(scored: DataFrame, score_col: str = "p", label_col: str = "y",
 
 def roc_points(scored: DataFrame, score_col: str = "p", label_col: str = "y") -> DataFrame:
     """Per distinct score t: rows at t, TPR and FPR of the rule score >= t."""
-    counts = score_counts(scored, score_col, label_col)
+    counts = cut_lineage(score_counts(scored, score_col, label_col))
     tot = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     P, N = int(tot["P"] or 0), int(tot["N"] or 0)
     run = ordered_running_totals(counts, score_col, ["pos", "neg"])
@@ -117,7 +118,8 @@ def approx_auc(scored: DataFrame, score_col: str = "p", label_col: str = "y",
     Pairs inside one bin count one half; equal-frequency bins keep that error
     near ``1 / bins`` of the pairs.
     """
-    b = _bucketed(scored.select(F.col(score_col).alias("p"), F.col(label_col).alias("y")), "p", bins)
+    py = cut_lineage(scored.select(F.col(score_col).alias("p"), F.col(label_col).alias("y")))
+    b = _bucketed(py, "p", bins)
     counts = score_counts(b, "_bucket", "y")
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     run = counts.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))

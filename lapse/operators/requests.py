@@ -44,7 +44,7 @@ def align_features(valid: DataFrame, model_features: list[str]) -> DataFrame:
 
 def score_valid(valid: DataFrame, model: TR.TreeModel, keep=("request_id",)) -> DataFrame:
     """Probability and class of each request from its sparse feature map."""
-    margin = TR.margin_expr(model, value_of=lambda f: RQ.aligned_value(F.col("features"), f))
+    margin = TR.margin_expr(model, value_sql=lambda f: RQ.aligned_value_sql("features", f))
     return valid.select(*keep, sigmoid(margin).alias("churn_probability")).withColumn(
         "churn_prediction", (F.col("churn_probability") >= TR.DECISION_THRESHOLD).cast("int"))
 

@@ -92,13 +92,13 @@ def _check_tree(tid: int, nodes: dict[int, Node]) -> None:
 def load_model(trees_df: DataFrame, features_df: DataFrame,
                categorical: dict[str, list[str]] | None = None) -> TreeModel:
     """Collect and validate a node table and its ordered feature list."""
-    trees_df = trees_df.dropDuplicates(["tree_id", "node_id"])
-    n = trees_df.count()
-    if n > MAX_MODEL_NODES:
-        raise ModelFormatError(f"model has {n} nodes, more than {MAX_MODEL_NODES}")
-    feats = [r["feature"] for r in features_df.orderBy("feature_index").collect()]
+    # One bounded collect: a copy of a (tree_id, node_id) row overwrites itself below.
+    rows = trees_df.limit(MAX_MODEL_NODES + 1).collect()
+    if len(rows) > MAX_MODEL_NODES:
+        raise ModelFormatError(f"model has more than {MAX_MODEL_NODES} nodes")
+    feats = [r["feature"] for r in sorted(features_df.collect(), key=lambda r: r["feature_index"])]
     by_tree: dict[int, dict[int, Node]] = {}
-    for r in trees_df.collect():
+    for r in rows:
         if r["tree_id"] is None or r["node_id"] is None:
             raise ModelFormatError("node without tree_id or node_id")
         by_tree.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
@@ -116,59 +116,79 @@ def read_model(spark: SparkSession, trees_path: str, features_path: str) -> Tree
                       conform(spark.read.parquet(features_path), "model_features"))
 
 
-def feature_value(model: TreeModel, name: str, available: set[str] | None) -> Column:
-    """The model's view of one input: numeric as double, categorical as level index, absent as 0."""
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(v: float) -> str:
+    """A double literal that parses back to exactly ``v``."""
+    v = float(v)
+    if v != v or v in (float("inf"), float("-inf")):
+        return f"CAST('{v!r}' AS DOUBLE)".replace("inf", "Infinity").replace("nan", "NaN")
+    return f"{v!r}D"
+
+
+def feature_value_sql(model: TreeModel, name: str, available: set[str] | None) -> str:
+    """SQL of the model's view of one input: numeric as double, categorical as level index, absent as 0."""
     if available is not None and name not in available:
-        return F.lit(0.0)
+        return "0.0D"
     if name in model.categorical:
         levels = model.categorical[name]
-        lookup = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(float(i)))])
+        pairs = ", ".join(f"{sql_string(lv)}, {sql_double(i)}" for i, lv in enumerate(levels))
         fallback = float(levels.index("unknown")) if "unknown" in levels else -1.0
-        return F.coalesce(lookup[F.col(name)], F.lit(fallback))
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+        return f"coalesce(map({pairs})[{_quote(name)}], {sql_double(fallback)})"
+    return f"coalesce(CAST({_quote(name)} AS DOUBLE), 0.0D)"
+
+
+def feature_value(model: TreeModel, name: str, available: set[str] | None) -> Column:
+    return F.expr(feature_value_sql(model, name, available))
 
 
-def _tree_expr(nodes: dict[int, Node], values: dict[str, Column]) -> Column:
-    def build(nid: int) -> Column:
+def _tree_sql(nodes: dict[int, Node], values: dict[str, str]) -> str:
+    def build(nid: int) -> str:
         n = nodes[nid]
         if n.is_leaf:
-            return F.lit(float(n.leaf_value))
-        return F.when(values[n.feature] <= F.lit(float(n.threshold)), build(n.left)).otherwise(build(n.right))
+            return sql_double(n.leaf_value)
+        return (f"CASE WHEN {values[n.feature]} <= {sql_double(n.threshold)} "
+                f"THEN {build(n.left)} ELSE {build(n.right)} END")
     return build(0)
 
 
-def _sequential_sum(cols: list[Column]) -> Column:
-    """Sum in list order, ((t0 + t1) + t2) + ..., as a flat expression.
-
-    Tree order is the definition of the margin, so scores are bit-identical
-    to a plain loop over trees; ``aggregate`` keeps the expression flat where
-    a chain of 1,000 additions would overflow the planner's stack.
-    """
-    if not cols:
-        return F.lit(0.0)
-    if len(cols) == 1:
-        return cols[0]
-    return F.aggregate(F.array(*cols), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def margin_expr(model: TreeModel, available: set[str] | None = None,
-                value_of=None, num_trees: int | None = None) -> Column:
-    """Sum of reached leaf values over the first ``num_trees`` trees (all by default).
+def margin_sql(model: TreeModel, available: set[str] | None = None, value_sql=None,
+               num_trees: int | None = None) -> str:
+    """SQL of the sum of reached leaf values over the first ``num_trees`` trees, in tree order.
 
-    ``value_of(name)`` overrides how a feature's value is read, e.g. from an
-    aligned request array instead of a table column.
+    The sum is ((t0 + t1) + t2) + ..., written with ``aggregate`` so the
+    expression stays flat: tree order is the definition of the margin, and a
+    chain of 1,000 additions would overflow the planner's stack.
+    ``value_sql(name)`` overrides how a feature is read, e.g. from a map.
     """
     used = {n.feature for t in model.trees for n in t.values() if not n.is_leaf}
-    values = {f: (value_of(f) if value_of else feature_value(model, f, available)) for f in used}
+    values = {f: (value_sql(f) if value_sql else feature_value_sql(model, f, available)) for f in used}
     trees = model.trees if num_trees is None else model.trees[:num_trees]
-    return _sequential_sum([_tree_expr(t, values) for t in trees])
+    parts = [_tree_sql(t, values) for t in trees]
+    if not parts:
+        return "0.0D"
+    if len(parts) == 1:
+        return parts[0]
+    return f"aggregate(array({', '.join(parts)}), 0.0D, (acc, x) -> acc + x)"
+
+
+def margin_expr(model: TreeModel, available: set[str] | None = None, value_sql=None,
+                num_trees: int | None = None) -> Column:
+    """The margin as one Column, parsed from SQL text in a single call."""
+    return F.expr(margin_sql(model, available, value_sql, num_trees))
 
 
 def score(df: DataFrame, model: TreeModel, keep=("msno",)) -> DataFrame:
     """``keep`` columns plus churn_probability and churn_prediction for every row."""
     if model.num_nodes > MAX_EXPRESSION_NODES:
         present = set(df.columns)
-        staged = df.select(*keep, *[feature_value(model, f, present).alias(f"_f{i}")
+        staged = df.select(*keep, *[F.expr(feature_value_sql(model, f, present)).alias(f"_f{i}")
                                     for i, f in enumerate(model.features)])
         scored = margin_batches(staged, model, list(keep), [f"_f{i}" for i in range(len(model.features))])
         p = sigmoid(F.col("_margin"))

@@ -109,16 +109,16 @@ def run_training(spark: SparkSession, data_dir: str,
     """Build features, train, save under the registry key of these inputs."""
     feats = _stored_features(spark, data_dir)
     key = RG.input_key(spark, data_dir, _recipe(params))
-    return train_model(spark, feats, RG.entry_path(spark, key, "model"), params)
+    return train_model(spark, feats, RG.new_entry_run(spark, key, "models"), params)
 
 
 def trained_model_path(spark: SparkSession, data_dir: str,
                        params: B.BoostingParams = B.BoostingParams()) -> str:
     """Folder of the model saved for these inputs, training one first if none exists."""
     key = RG.input_key(spark, data_dir, _recipe(params))
-    path = RG.entry_path(spark, key, "model")
-    if not RG.path_exists(spark, join_path(path, "card")):
-        run_training(spark, data_dir, params)
+    path = RG.latest_entry_run(spark, key, "models", "card/_SUCCESS")
+    if path is None:
+        path = run_training(spark, data_dir, params).model_path
     return path
 
 
@@ -248,17 +248,16 @@ def cross_validation_runs(spark: SparkSession, feats: DataFrame, work_dir: str,
     return spark.createDataFrame(rows, "fold INT, valid_rows BIGINT, logloss DOUBLE, auc DOUBLE, num_trees INT")
 
 
-def _cv_path(spark, data_dir, params):
-    key = RG.input_key(spark, data_dir, _recipe(params, cv=CV_FOLDS))
-    return RG.entry_path(spark, key, "cv")
+def _cv_key(spark, data_dir, params):
+    return RG.input_key(spark, data_dir, _recipe(params, cv=CV_FOLDS))
 
 
 def run_cross_validation(spark: SparkSession, data_dir: str,
                          params: B.BoostingParams = B.BoostingParams()) -> DataFrame:
     feats = _stored_features(spark, data_dir)
-    path = _cv_path(spark, data_dir, params)
+    path = RG.new_entry_run(spark, _cv_key(spark, data_dir, params), "cv")
     cross_validation_runs(spark, feats, join_path(path, "work"), params).coalesce(1) \
-        .write.mode("overwrite").parquet(join_path(path, "folds"))
+        .write.parquet(join_path(path, "folds"))
     return spark.read.parquet(join_path(path, "folds"))
 
 
@@ -285,9 +284,9 @@ def cross_validate_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold validation rows, log loss, AUC and kept trees of the cross-validation runs."""
-    path = join_path(_cv_path(spark, data_dir, B.BoostingParams()), "folds")
-    if RG.path_exists(spark, path):
-        return spark.read.parquet(path)
+    path = RG.latest_entry_run(spark, _cv_key(spark, data_dir, B.BoostingParams()), "cv", "folds/_SUCCESS")
+    if path is not None:
+        return spark.read.parquet(join_path(path, "folds"))
     return run_cross_validation(spark, data_dir)
 
 

@@ -62,6 +62,16 @@ def ship_code_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared checkpoint folder and continue from there.
+
+    Used where a small intermediate result feeds several actions, so the
+    plan above it runs once and a lost executor recomputes from the files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', which works for local paths and URIs alike."""
     out = root.rstrip("/")

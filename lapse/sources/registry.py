@@ -1,15 +1,18 @@
 """Where trained models live between jobs.
 
-A training run saves its model under a key derived from the input tables
-(path, size and modification time of each file) and the training recipe.
-Scoring and explanation jobs load the latest model saved for the same
-inputs, and train one only when none exists yet.
+A training run saves its model in a fresh folder under a key derived from
+the input tables (path, size and modification time of each file) and the
+training recipe. Scoring and explanation jobs load the latest complete run
+saved for the same inputs, and train one only when none exists yet. Runs
+are never overwritten; a run counts as complete once its marker exists.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +41,24 @@ def input_key(spark: SparkSession, data_dir: str, recipe: dict) -> str:
 
 def entry_path(spark: SparkSession, key: str, *parts: str) -> str:
     return join_path(work_path(spark, "registry", key), *parts)
+
+
+def new_entry_run(spark: SparkSession, key: str, kind: str) -> str:
+    """A fresh folder for one run; names sort by creation time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return entry_path(spark, key, kind, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_entry_run(spark: SparkSession, key: str, kind: str, marker: str) -> str | None:
+    """The newest run folder of ``kind`` that contains ``marker``, or None."""
+    root = entry_path(spark, key, kind)
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
+    for name in names:
+        if path_exists(spark, join_path(root, name, marker)):
+            return join_path(root, name)
+    return None
