@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions.dates import CUTOFF_DATE, LOG_START_DATE, compact_date
@@ -122,3 +122,33 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("churn_rate", F.col("churners") / F.col("subscribers")))
 
 
+
+
+def tenure_band(tenure_days: Column, registered: Column) -> Column:
+    """Membership-tenure band at the cutoff; bands in days: <365, <730, <1826, more."""
+    return (F.when(registered.isNull(), F.lit("no_registration"))
+            .when(tenure_days < 0, F.lit("registered_after_cutoff"))
+            .when(tenure_days < 365, F.lit("under_1y"))
+            .when(tenure_days < 730, F.lit("1y_to_2y"))
+            .when(tenure_days < 1826, F.lit("2y_to_5y"))
+            .otherwise(F.lit("5y_plus")))
+
+
+def _rates(grouped):
+    return (grouped.agg(F.count(F.lit(1)).alias("subscribers"),
+                        F.sum("is_churn").cast("bigint").alias("churners"))
+            .withColumn("churn_rate", F.col("churners") / F.col("subscribers")))
+
+
+def churn_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate by membership-tenure band at the cutoff."""
+    feats = full_feature_plan(spark, data_dir)
+    band = tenure_band(F.col("tenure_days"), F.col("registration_init_time"))
+    return _rates(feats.groupBy(band.alias("tenure_band")))
+
+
+def churn_rate_by_payment_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate by latest payment state: any kept payment, auto-renew, cancel."""
+    feats = full_feature_plan(spark, data_dir)
+    return _rates(feats.groupBy((F.col("trans_count") > 0).alias("has_payments"),
+                                "last_is_auto_renew", "last_is_cancel"))

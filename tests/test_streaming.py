@@ -90,3 +90,23 @@ def test_feature_upsert_is_idempotent(spark, sf0001, tmp_path):
     same_rows(UP.read_current(spark, store), PF.full_feature_plan(spark, sf0001))
     with pytest.raises(ValueError):
         UP.apply_increment(spark, store, 5, {t: split[t][0] for t in RAW_TABLES})
+
+
+def test_serving_model_switches_between_batches(spark, sf0001, tmp_path):
+    from lapse.operators import trees as TR
+    from lapse.streaming import serving as SV
+    src, out, serving = (str(tmp_path / d) for d in ("src", "out", "serving"))
+    model = stored_model(spark, sf0001)
+    SV.publish_model(spark, serving, model, {}, 1)
+    p = parts(read_table(spark, sf0001, "score_requests"), 2)
+    feed(src, p[:1])
+    SV.start_scoring_with_reload(spark, src, serving, out).awaitTermination()
+    # A second model made up for the test: the first ten trees of the stored one.
+    smaller = TR.TreeModel(model.features, model.trees[:10], model.tree_ids[:10])
+    SV.publish_model(spark, serving, smaller, {}, 2)
+    feed(src, p[1:] + p[:1])
+    SV.start_scoring_with_reload(spark, src, serving, out).awaitTermination()
+    log = SV.read_log(spark, out)
+    assert log.count() == log.select("request_id").distinct().count()
+    assert R.score_requests(spark, sf0001).count() == log.count()
+    assert {r.model_version for r in log.select("model_version").distinct().collect()} == {1, 2}
