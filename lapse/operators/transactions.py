@@ -74,13 +74,23 @@ def _raw_after_filter(trans: DataFrame, drop_after: str | None) -> DataFrame:
     return trans.where(F.col("transaction_date") <= bound)
 
 
-def dedup_transactions(valid: DataFrame) -> DataFrame:
-    """One row per (msno, transaction_date): the valid row with the highest line_no."""
-    rest = [c for c in TRANSACTION_COLUMNS if c not in ("msno", "transaction_date", "line_no")]
+# Payment fields the feature job reads after de-duplication.
+FEATURE_FIELDS = ("payment_plan_days", "plan_list_price", "actual_amount_paid", "is_auto_renew", "is_cancel")
+
+
+def dedup_transactions(valid: DataFrame, carry=None) -> DataFrame:
+    """One row per (msno, transaction_date): the valid row with the highest line_no.
+
+    ``carry`` limits the fields kept from the winning row (all by default);
+    fields inside the aggregated struct cannot be pruned by the optimizer, so
+    narrowing them here narrows both the scan and the shuffle.
+    """
+    columns = TRANSACTION_COLUMNS if carry is None else ("msno", "transaction_date", "line_no", *carry)
+    rest = [c for c in columns if c not in ("msno", "transaction_date", "line_no")]
     kept = (valid.groupBy("msno", "transaction_date")
             .agg(F.max(F.struct("line_no", *rest)).alias("r")))
     return kept.select(*[F.col(c) if c in ("msno", "transaction_date") else F.col(f"r.{c}").alias(c)
-                         for c in TRANSACTION_COLUMNS])
+                         for c in columns])
 
 
 def _latest_struct():
@@ -122,7 +132,8 @@ def transaction_features(trans: DataFrame, cutoff: str = CUTOFF_DATE,
     exactly two exchanges: one on (msno, transaction_date) for the same-day
     de-duplication and one on msno, each preceded by a map-side partial aggregate.
     """
-    dedup = dedup_transactions(valid_transactions(_raw_after_filter(trans, drop_after), drop_after))
+    dedup = dedup_transactions(valid_transactions(_raw_after_filter(trans, drop_after), drop_after),
+                               carry=FEATURE_FIELDS)
     agg = dedup.groupBy("msno").agg(_latest_struct().alias("last"), *_rollup_aggs())
     return agg.select(
         "msno",
@@ -146,7 +157,7 @@ def transaction_quarantine(trans: DataFrame) -> DataFrame:
                     F.lit("expires_before_transaction")))
     flagged = typed.select("line_no", "msno", reason.alias("reason"))
     invalid = flagged.where(F.col("reason").isNotNull())
-    kept = dedup_transactions(valid_transactions(trans)).select("line_no", F.lit(True).alias("kept"))
+    kept = dedup_transactions(valid_transactions(trans), carry=()).select("line_no", F.lit(True).alias("kept"))
     superseded = (flagged.where(F.col("reason").isNull()).select("line_no", "msno")
                   .join(kept, "line_no", "left")
                   .where(F.col("kept").isNull())
