@@ -13,6 +13,9 @@ without a global sort or a single-task window:
 
 The bucket count grows with the input so a bucket holds about
 ``TARGET_BUCKET_ROWS`` rows, and a hash spreads keys evenly over buckets.
+At most ``2^MAX_BUCKET_BITS`` buckets per group keeps the broadcast offset
+table under about 65,000 rows per group (a few MB) while buckets stay near
+150,000 rows even at ten billion keys.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 TARGET_BUCKET_ROWS = 200_000
-MAX_BUCKET_BITS = 20
+MAX_BUCKET_BITS = 16
 
 
 def seeded_hash(key: str, seed: int):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 import statistics
 from concurrent.futures import ThreadPoolExecutor
 
@@ -37,6 +38,7 @@ MODEL_VERSION = "1.0.0"
 CARD_SCHEMA = ("model_name STRING, version STRING, trained_at STRING, val_logloss DOUBLE, "
                "val_auc DOUBLE, num_features INT, num_trees INT, run_id STRING")
 CV_FOLDS = 5
+log = logging.getLogger(__name__)
 
 
 @dataclasses.dataclass
@@ -329,6 +331,7 @@ def retention_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             stages.append((name, "done", int(fn())))
         except Exception:
+            log.exception("retention run %s: stage %s failed; later stages are skipped", run_dir, name)
             failed = True
             stages.append((name, "failed", None))
     return spark.createDataFrame(stages, "stage STRING, status STRING, rows_written BIGINT")
