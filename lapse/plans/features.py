@@ -52,18 +52,23 @@ def assemble_features(labels: DataFrame, members: DataFrame, trans: DataFrame, l
 
 
 def check_unique_keys(labels: DataFrame, members: DataFrame) -> None:
-    """Fail when a labelled subscriber has several profile rows or labels repeat.
+    """Fail when labels repeat a subscriber or a labelled subscriber has several profile rows.
 
-    Only offending keys reach the driver, and at most a handful of them.
+    Both conditions come from one aggregation over labels and profiles
+    together (combined map-side); only up to five offending keys reach the
+    driver.
     """
-    dup_labels = labels.groupBy("msno").count().where("count > 1").limit(5).collect()
-    if dup_labels:
-        raise FeatureJobError(f"churn_labels repeats msno values, e.g. {[r.msno for r in dup_labels]}")
-    dups = (M.duplicate_member_keys(members, labels).where("is_labelled")
-            .select("msno").limit(5).collect())
-    if dups:
+    keys = (labels.select("msno", F.lit(1).alias("_l"), F.lit(0).alias("_m"))
+            .unionByName(members.select("msno", F.lit(0).alias("_l"), F.lit(1).alias("_m"))))
+    bad = (keys.groupBy("msno").agg(F.sum("_l").alias("labels"), F.sum("_m").alias("profiles"))
+           .where((F.col("labels") > 1) | ((F.col("labels") > 0) & (F.col("profiles") > 1)))
+           .limit(5).collect())
+    repeated = [r.msno for r in bad if r.labels > 1]
+    if repeated:
+        raise FeatureJobError(f"churn_labels repeats msno values, e.g. {repeated}")
+    if bad:
         raise FeatureJobError(
-            f"labelled subscribers with several members rows, e.g. {[r.msno for r in dups]}")
+            f"labelled subscribers with several members rows, e.g. {[r.msno for r in bad]}")
 
 
 def build_feature_table(spark: SparkSession, tables: dict[str, DataFrame], path: str,
