@@ -142,16 +142,19 @@ def build_subscriber_features_no_leakage(spark: SparkSession, data_dir: str) ->
 
 def feature_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full feature table to Parquet and read it back unchanged."""
-    tables = read_raw_tables(spark, data_dir)
     path = feature_table_path(spark, "features-roundtrip")
-    write_feature_table(assemble_features(tables["churn_labels"], tables["members"],
-                                          tables["transactions"], tables["user_logs"]), path)
+    write_feature_table(full_feature_plan(spark, data_dir), path)
     return read_feature_table(spark, path)
 
 
 def full_feature_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full feature build as a lazy plan, without writing (for downstream jobs)."""
+    """The full feature build as a lazy plan, without writing (for downstream jobs).
+
+    The key checks of the feature job run first, so every job built on this
+    plan refuses the same inputs the feature job refuses.
+    """
     t = read_raw_tables(spark, data_dir)
+    check_unique_keys(t["churn_labels"], t["members"])
     return assemble_features(t["churn_labels"], t["members"], t["transactions"], t["user_logs"])
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic jobs, one file per job.
+"""Expected-result SQL for the deterministic jobs, one file per job.
 
 Each file is a DuckDB query over views named after the input tables. The
 test suite runs it next to the Spark job and compares the results.

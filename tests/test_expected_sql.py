@@ -1,4 +1,4 @@
-"""Each deterministic job equals its DuckDB reference SQL on the sf0.01 tables."""
+"""Each deterministic job equals its DuckDB expected-result SQL on the sf0.01 tables."""
 
 import pytest
 

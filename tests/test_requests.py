@@ -1,4 +1,4 @@
-"""Request validation against an independent reference written with Python's json module."""
+"""Request validation against an independent implementation written with Python's json module."""
 
 import json
 import math
@@ -16,7 +16,7 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def reference(body: str, endpoint: str):
+def expected(body: str, endpoint: str):
     """(features, top_n, reason) by the documented rules."""
     try:
         obj = json.loads(body, parse_constant=_reject_constant)
@@ -79,7 +79,7 @@ BODIES = [
 
 def check(rows):
     for r in rows:
-        feats, top_n, reason = reference(r.body, r.endpoint)
+        feats, top_n, reason = expected(r.body, r.endpoint)
         assert r.reject_reason == reason, (r.body, r.reject_reason, reason)
         assert r.top_n == top_n, r.body
         if reason is None:
