@@ -50,12 +50,15 @@ def append_predictions(spark: SparkSession, scored: DataFrame, path: str,
     Returns the appended rows as stored.
     """
     batch_id = uuid.uuid4().hex
-    when = scored_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # An aware UTC instant is converted exactly, whatever the host or session time zone.
+    when = scored_at or dt.datetime.now(dt.timezone.utc)
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=dt.timezone.utc)
     base = _next_log_id(spark, path)
     request_id = F.col("request_id") if "request_id" in scored.columns else F.lit(None)
     rows = scored.select(
         (F.lit(base) + F.monotonically_increasing_id()).alias("log_id"),
-        F.lit(when).cast("timestamp").alias("scored_at"),
+        F.lit(when).alias("scored_at"),
         F.col("features").cast("string"),
         F.col("probability").cast("double"),
         F.col("prediction").cast("int"),
