@@ -34,7 +34,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_path(spark, "requests")
     validated = RO.validate_requests(spark, read_table(spark, data_dir, "score_requests"))
-    validated.write.mode("overwrite").parquet(join_path(run, "validated"))
+    validated.write.parquet(join_path(run, "validated"))
     stored = spark.read.parquet(join_path(run, "validated"))
     quarantine_rejects(stored, join_path(run, "quarantine"))
     return stored

@@ -37,7 +37,7 @@ def scored_features(spark: SparkSession, data_dir: str, model: TR.TreeModel | No
 
 def write_scores_csv(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Write a headered CSV of msno, probability and class; return it read back."""
-    scored.select("msno", "churn_probability", "churn_prediction").write.mode("overwrite") \
+    scored.select("msno", "churn_probability", "churn_prediction").write \
         .option("header", True).csv(path)
     return spark.read.option("header", True).schema(SCORE_SCHEMA).csv(path)
 

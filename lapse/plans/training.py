@@ -95,7 +95,7 @@ def train_model(spark: SparkSession, feats: DataFrame, model_path: str,
         len(names), len(saved.trees), new_run_id())], CARD_SCHEMA)
     MS.write_card(spark, card, model_path)
     TR.split_importance(MS.model_trees_frame(spark, model_path), MS.model_features_frame(spark, model_path)) \
-        .write.mode("overwrite").parquet(join_path(model_path, "importance"))
+        .write.parquet(join_path(model_path, "importance"))
     return TrainingRun(saved, kinds, fit, MS.read_card(spark, model_path, CARD_SCHEMA), model_path)
 
 

@@ -58,7 +58,7 @@ def save_curve(spark: SparkSession, fit, path: str) -> None:
     """Per-round losses of the fit that produced the model, beside it."""
     rows = [(r + 1, float(fit.train_curve[r]), float(fit.valid_curve[r]), r + 1 == fit.best_round)
             for r in range(fit.rounds_evaluated)]
-    spark.createDataFrame(rows, CURVE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(join_path(path, "curve"))
+    spark.createDataFrame(rows, CURVE_SCHEMA).coalesce(1).write.parquet(join_path(path, "curve"))
 
 
 def read_curve(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +66,7 @@ def read_curve(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_card(spark: SparkSession, card: DataFrame, path: str) -> None:
-    card.coalesce(1).write.mode("overwrite").json(join_path(path, "card"))
+    card.coalesce(1).write.json(join_path(path, "card"))
 
 
 def read_card(spark: SparkSession, path: str, schema: str) -> DataFrame:
