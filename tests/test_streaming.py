@@ -110,3 +110,14 @@ def test_serving_model_switches_between_batches(spark, sf0001, tmp_path):
     assert log.count() == log.select("request_id").distinct().count()
     assert R.score_requests(spark, sf0001).count() == log.count()
     assert {r.model_version for r in log.select("model_version").distinct().collect()} == {1, 2}
+
+
+def test_explain_stream_answers_each_request_once(spark, sf0001, dirs):
+    src, out = dirs
+    model = stored_model(spark, sf0001)
+    p = parts(read_table(spark, sf0001, "score_requests"), 3)
+    feed(src, p[:1])
+    drain(SR.start_request_explaining(spark, src, model, out, max_files_per_trigger=1))
+    feed(src, p[1:] + p[:1])
+    drain(SR.start_request_explaining(spark, src, model, out, max_files_per_trigger=1))
+    same_rows(SR.read_answers(spark, out), R.explain_requests(spark, sf0001))
