@@ -113,3 +113,18 @@ def test_alignment_fills_absent_names(spark):
     valid = RO.valid_unique(RO.validate_requests(spark, df))
     got = {(r.request_id, r.feature): r.value for r in RO.align_features(valid, ["a", "b"]).collect()}
     assert got == {(1, "a"): 0.0, (1, "b"): 2.0, (2, "a"): 0.0, (2, "b"): 0.0}
+
+
+def test_empty_map_is_scored_and_logged_as_null(spark, sf0001):
+    import datetime as dt
+
+    from lapse.plans.scoring import stored_model
+    df = spark.createDataFrame([(1, dt.datetime(2017, 4, 1), "single", '{"features": {}}'),
+                                (2, dt.datetime(2017, 4, 1), "single", '{"features": {"bd": 30}}'),
+                                (2, dt.datetime(2017, 4, 1), "single", '{"features": {"bd": 30}}')],
+                               SCHEMAS["score_requests"])
+    valid = RO.valid_unique(RO.validate_requests(spark, df), "single")
+    got = {r.request_id: r for r in RO.scored_for_log(valid, stored_model(spark, sf0001)).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].features_json is None and 0.0 < got[1].churn_probability < 1.0
+    assert json.loads(got[2].features_json) == {"bd": 30.0}
