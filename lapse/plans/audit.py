@@ -16,7 +16,7 @@ from lapse.functions.dates import CUTOFF_DATE, LOG_START_DATE, compact_date
 from lapse.operators import members as M
 from lapse.operators import transactions as TX
 from lapse.operators import usage as U
-from lapse.plans.features import full_feature_plan
+from lapse.plans.features import stored_full_features
 from lapse.sources.tables import RAW_TABLES, read_table, table_path
 
 DATE_COLUMNS = (("members", "registration_init_time"), ("transactions", "transaction_date"),
@@ -35,7 +35,7 @@ def raw_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(raw.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
             F.lit(len(raw.columns)).cast("int").alias("column_count")))
-    feats = full_feature_plan(spark, data_dir)
+    feats = stored_full_features(spark, data_dir)
     parts.append(feats.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("features").alias("table_name"), "row_count",
         F.lit(len(feats.columns)).cast("int").alias("column_count")))
@@ -114,7 +114,7 @@ def post_cutoff_activity(spark: SparkSession, data_dir: str, cutoff: str = CUTOF
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn rate by age group and registration channel."""
-    feats = full_feature_plan(spark, data_dir)
+    feats = stored_full_features(spark, data_dir)
     return (feats.groupBy(F.coalesce(F.col("age_group"), F.lit(M.UNKNOWN)).alias("age_group"),
                           "registered_via")
             .agg(F.count(F.lit(1)).alias("subscribers"),
@@ -142,13 +142,13 @@ def _rates(grouped):
 
 def churn_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn rate by membership-tenure band at the cutoff."""
-    feats = full_feature_plan(spark, data_dir)
+    feats = stored_full_features(spark, data_dir)
     band = tenure_band(F.col("tenure_days"), F.col("registration_init_time"))
     return _rates(feats.groupBy(band.alias("tenure_band")))
 
 
 def churn_rate_by_payment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn rate by latest payment state: any kept payment, auto-renew, cancel."""
-    feats = full_feature_plan(spark, data_dir)
+    feats = stored_full_features(spark, data_dir)
     return _rates(feats.groupBy((F.col("trans_count") > 0).alias("has_payments"),
                                 "last_is_auto_renew", "last_is_cancel"))

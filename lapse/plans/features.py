@@ -19,6 +19,7 @@ from lapse.operators import sampling as S
 from lapse.operators import transactions as TX
 from lapse.operators import usage as U
 from lapse.session import join_path, new_run_path
+from lapse.sources import registry as RG
 from lapse.sources.feature_store import FEATURE_COLUMNS, read_feature_table, write_feature_table
 from lapse.sources.tables import read_raw_tables, read_table
 
@@ -158,6 +159,25 @@ def full_feature_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_features(t["churn_labels"], t["members"], t["transactions"], t["user_logs"])
 
 
+FEATURE_TABLE_VERSION = {"feature_table": "full", "layout": 1}
+
+
+def stored_full_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full feature table for these inputs, built once and then reused.
+
+    Jobs that read features (scoring, evaluation, explanation, training) take
+    the newest complete table stored for the same input files; the first one
+    builds it with all checks of the feature job. The feature build is then
+    paid once per input version instead of once per job.
+    """
+    key = RG.input_key(spark, data_dir, FEATURE_TABLE_VERSION)
+    run = RG.latest_entry_run(spark, key, "features", "features.parquet/_SUCCESS")
+    if run is None:
+        run = RG.new_entry_run(spark, key, "features")
+        build_feature_table(spark, read_raw_tables(spark, data_dir), join_path(run, "features.parquet"))
+    return read_feature_table(spark, join_path(run, "features.parquet"))
+
+
 def sample_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-size seeded 10% cohort of labelled subscribers."""
     return S.sample_cohort(read_table(spark, data_dir, "churn_labels"), 0.1, S.DEFAULT_SEED)

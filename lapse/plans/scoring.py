@@ -15,7 +15,7 @@ from lapse.operators import metrics as MX
 from lapse.operators import shap as SH
 from lapse.operators import trees as TR
 from lapse.operators.members import UNKNOWN
-from lapse.plans.features import full_feature_plan
+from lapse.plans.features import stored_full_features
 from lapse.session import join_path, new_run_path
 from lapse.sources.prediction_log import LOG_COLUMNS, append_predictions
 from lapse.sources.tables import read_table
@@ -31,7 +31,7 @@ def stored_model(spark: SparkSession, data_dir: str) -> TR.TreeModel:
 def scored_features(spark: SparkSession, data_dir: str, model: TR.TreeModel | None = None,
                     extra=("is_churn",)) -> DataFrame:
     model = model or stored_model(spark, data_dir)
-    feats = full_feature_plan(spark, data_dir)
+    feats = stored_full_features(spark, data_dir)
     return TR.score(feats, model, keep=("msno", *extra))
 
 
@@ -126,7 +126,7 @@ def long_impacts(impacts: DataFrame, model: TR.TreeModel, key: str = "msno") ->
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (subscriber, model feature) exact Shapley impact in log-odds."""
     model = stored_model(spark, data_dir)
-    return long_impacts(feature_impacts(spark, full_feature_plan(spark, data_dir), model), model)
+    return long_impacts(feature_impacts(spark, stored_full_features(spark, data_dir), model), model)
 
 
 def shap_global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def explain_feature_table(spark: SparkSession, data_dir: str, top_n: int = 10) -
     key columns, so the feature plan runs once and no join is needed.
     """
     model = stored_model(spark, data_dir)
-    feats = full_feature_plan(spark, data_dir)
+    feats = stored_full_features(spark, data_dir)
     inputs = [c for c in model.features if c in feats.columns]
     scored = TR.score(feats, model, keep=("msno", *inputs))
     imp = feature_impacts(spark, scored, model,
@@ -163,7 +163,7 @@ def top_risk_subscribers_explained(spark: SparkSession, data_dir: str, k: int =
     values are computed for k rows only.
     """
     model = stored_model(spark, data_dir)
-    feats = full_feature_plan(spark, data_dir)
+    feats = stored_full_features(spark, data_dir)
     scored = TR.score(feats, model, keep=tuple(["msno"] + [c for c in model.features if c in feats.columns]))
     top = scored.orderBy(F.desc("churn_probability"), F.asc("msno")).limit(k)
     imp = feature_impacts(spark, top, model, key_cols=("msno", "churn_probability"))

@@ -29,7 +29,6 @@ from lapse.plans.scoring import feature_impacts, long_impacts, write_scores_csv
 from lapse.session import join_path, new_run_id, new_run_path
 from lapse.sources import model_store as MS
 from lapse.sources import registry as RG
-from lapse.sources.feature_store import read_feature_table
 from lapse.sources.prediction_log import LOG_COLUMNS, append_predictions
 from lapse.sources.tables import read_raw_tables
 
@@ -100,10 +99,8 @@ def train_model(spark: SparkSession, feats: DataFrame, model_path: str,
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the full feature table, then read the stored copy back."""
-    path = PF.feature_table_path(spark, "training-features")
-    PF.build_feature_table(spark, read_raw_tables(spark, data_dir), path)
-    return read_feature_table(spark, path)
+    """The stored full feature table of these inputs (built first if none is stored)."""
+    return PF.stored_full_features(spark, data_dir)
 
 
 def run_training(spark: SparkSession, data_dir: str,
@@ -129,18 +126,18 @@ def trained_model_path(spark: SparkSession, data_dir: str,
 
 def fill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """msno with age_group and gender, NULL made the explicit level 'unknown'."""
-    feats = PF.full_feature_plan(spark, data_dir)
+    feats = PF.stored_full_features(spark, data_dir)
     return P.fill_categories(feats.select("msno", "age_group", "gender"))
 
 
 def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of each model candidate after filling, and whether it is dropped."""
-    return P.distinct_counts(PF.full_feature_plan(spark, data_dir)).drop("i")
+    return P.distinct_counts(PF.stored_full_features(spark, data_dir)).drop("i")
 
 
 def model_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered model inputs chosen by type and constancy."""
-    flist = P.model_feature_list(PF.full_feature_plan(spark, data_dir))
+    flist = P.model_feature_list(PF.stored_full_features(spark, data_dir))
     return spark.createDataFrame([(i, f, k) for i, (f, k) in enumerate(flist)],
                                  "feature_index INT, feature STRING, kind STRING")
 
@@ -180,7 +177,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_and_features(spark, data_dir):
     path = trained_model_path(spark, data_dir)
-    return path, MS.load_saved_model(spark, path), PF.full_feature_plan(spark, data_dir)
+    return path, MS.load_saved_model(spark, path), PF.stored_full_features(spark, data_dir)
 
 
 def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:

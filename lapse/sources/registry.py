@@ -35,7 +35,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def input_key(spark: SparkSession, data_dir: str, recipe: dict) -> str:
     parts = [(t, table_path(data_dir, t), *_status(spark, table_path(data_dir, t))) for t in RAW_TABLES]
-    blob = json.dumps({"inputs": parts, "recipe": recipe}, sort_keys=True, default=str)
+    from lapse import __version__
+    blob = json.dumps({"inputs": parts, "recipe": recipe, "code": __version__}, sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
 
