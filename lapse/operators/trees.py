@@ -28,6 +28,7 @@ ship_code_by_value()
 
 # Largest node table collected to build a scoring plan (1,000 trees of 2,047 nodes).
 MAX_MODEL_NODES = 2_048_000
+MAX_MODEL_FEATURES = 100_000
 # Models up to this many nodes score as JVM expressions; larger ones score in a
 # vectorised NumPy kernel, since a very large expression is costly to plan and
 # to ship with every task.
@@ -96,7 +97,10 @@ def load_model(trees_df: DataFrame, features_df: DataFrame,
     rows = trees_df.limit(MAX_MODEL_NODES + 1).collect()
     if len(rows) > MAX_MODEL_NODES:
         raise ModelFormatError(f"model has more than {MAX_MODEL_NODES} nodes")
-    feats = [r["feature"] for r in sorted(features_df.collect(), key=lambda r: r["feature_index"])]
+    frows = features_df.limit(MAX_MODEL_FEATURES + 1).collect()
+    if len(frows) > MAX_MODEL_FEATURES:
+        raise ModelFormatError(f"model lists more than {MAX_MODEL_FEATURES} features")
+    feats = [r["feature"] for r in sorted(frows, key=lambda r: r["feature_index"])]
     by_tree: dict[int, dict[int, Node]] = {}
     for r in rows:
         if r["tree_id"] is None or r["node_id"] is None:

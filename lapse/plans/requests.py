@@ -47,9 +47,7 @@ def _valid(spark, data_dir, endpoint):
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's sparse map laid onto the model's ordered feature list."""
-    feats = [r["feature"] for r in read_table(spark, data_dir, "model_features")
-             .orderBy("feature_index").collect()]
-    return RO.align_features(_valid(spark, data_dir, None), feats)
+    return RO.align_features(_valid(spark, data_dir, None), stored_model(spark, data_dir).features)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
