@@ -97,10 +97,7 @@ def load_model(trees_df: DataFrame, features_df: DataFrame,
     rows = trees_df.limit(MAX_MODEL_NODES + 1).collect()
     if len(rows) > MAX_MODEL_NODES:
         raise ModelFormatError(f"model has more than {MAX_MODEL_NODES} nodes")
-    frows = features_df.limit(MAX_MODEL_FEATURES + 1).collect()
-    if len(frows) > MAX_MODEL_FEATURES:
-        raise ModelFormatError(f"model lists more than {MAX_MODEL_FEATURES} features")
-    feats = [r["feature"] for r in sorted(frows, key=lambda r: r["feature_index"])]
+    feats = load_feature_list(features_df)
     by_tree: dict[int, dict[int, Node]] = {}
     for r in rows:
         if r["tree_id"] is None or r["node_id"] is None:
@@ -114,6 +111,14 @@ def load_model(trees_df: DataFrame, features_df: DataFrame,
     return TreeModel(feats, [by_tree[t] for t in tree_ids], tree_ids, dict(categorical or {}))
 
 
+def load_feature_list(features_df: DataFrame) -> list[str]:
+    """The model's feature names in feature_index order (a bounded collect)."""
+    frows = features_df.limit(MAX_MODEL_FEATURES + 1).collect()
+    if len(frows) > MAX_MODEL_FEATURES:
+        raise ModelFormatError(f"model lists more than {MAX_MODEL_FEATURES} features")
+    return [r["feature"] for r in sorted(frows, key=lambda r: r["feature_index"])]
+
+
 def read_model(spark: SparkSession, trees_path: str, features_path: str) -> TreeModel:
     from lapse.sources.tables import conform
     return load_model(conform(spark.read.parquet(trees_path), "model_trees"),

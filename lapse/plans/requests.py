@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.operators import requests as RO
+from lapse.operators import trees as TR
 from lapse.plans.scoring import stored_model
 from lapse.session import join_path, new_run_path
 from lapse.sources.prediction_log import append_predictions
@@ -47,7 +48,8 @@ def _valid(spark, data_dir, endpoint):
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's sparse map laid onto the model's ordered feature list."""
-    return RO.align_features(_valid(spark, data_dir, None), stored_model(spark, data_dir).features)
+    names = TR.load_feature_list(read_table(spark, data_dir, "model_features"))
+    return RO.align_features(_valid(spark, data_dir, None), names)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
