@@ -37,17 +37,25 @@ def get_or_create_session(master: str = "local[*]", app_name: str = "lapse",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared working folder, creating a local one only in local mode."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is unset; point it at shared storage before running jobs")
-        root = tempfile.mkdtemp(prefix="lapse-work-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """Return the shared working folder, creating a local one only in local mode.
+
+    ``spark.checkpoint.dir`` cannot change in a running session, so when it is
+    unset the folder is given to the SparkContext instead and read back from it.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            f"{CHECKPOINT_CONF} is unset; point it at shared storage before running jobs")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="lapse-work-"))
+    return sc.getCheckpointDir()
 
 
 def ship_code_by_value() -> None:

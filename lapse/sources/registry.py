@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import pathlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,10 +34,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source, so stored results never outlive the code that made them."""
+    if not _CODE_FINGERPRINT:
+        root = pathlib.Path(__file__).resolve().parent.parent
+        h = hashlib.sha1()
+        for p in sorted(root.rglob("*")):
+            if p.suffix in (".py", ".sql") and p.is_file():
+                h.update(p.relative_to(root).as_posix().encode())
+                h.update(p.read_bytes())
+        _CODE_FINGERPRINT.append(h.hexdigest()[:16])
+    return _CODE_FINGERPRINT[0]
+
+
 def input_key(spark: SparkSession, data_dir: str, recipe: dict) -> str:
+    """Key of stored results: input files (path, size, modification time), recipe and code."""
     parts = [(t, table_path(data_dir, t), *_status(spark, table_path(data_dir, t))) for t in RAW_TABLES]
-    from lapse import __version__
-    blob = json.dumps({"inputs": parts, "recipe": recipe, "code": __version__}, sort_keys=True, default=str)
+    blob = json.dumps({"inputs": parts, "recipe": recipe, "code": code_fingerprint()},
+                      sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -14,10 +13,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = get_or_create_session("local[*]", app_name="lapse-tests", shuffle_partitions=8, driver_memory="8g")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lapse-tests-"))
-    yield s
+    # get_or_create_session gives the session a local working folder when
+    # spark.checkpoint.dir is unset.
+    yield get_or_create_session("local[*]", app_name="lapse-tests", shuffle_partitions=8, driver_memory="8g")
 
 
 @pytest.fixture(scope="session")
