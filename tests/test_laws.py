@@ -48,3 +48,19 @@ def test_shapley_impacts_add_up_to_stored_scores(spark, sf001):
     for r in scoring.score_feature_table(spark, sf001).collect():
         p = r.churn_probability
         assert base + sums[r.msno] == pytest.approx(math.log(p / (1 - p)), abs=1e-6)
+
+
+def test_cohort_build_differs_from_full_build_only_in_usage(spark, sf001):
+    from lapse.operators import sampling as S
+    from lapse.plans import features
+    from lapse.sources.feature_store import USAGE_COLUMNS
+    full = {r.msno: r.asDict() for r in features.build_subscriber_features_full(spark, sf001).collect()}
+    shipped = {r.msno: r.asDict() for r in features.build_subscriber_features(spark, sf001).collect()}
+    cohort = {r.msno for r in features.sample_cohort(spark, sf001).collect()}
+    assert set(full) == set(shipped) and len(cohort) == S.cohort_size(len(full), 0.1)
+    for msno, row in shipped.items():
+        for col, value in row.items():
+            if col in USAGE_COLUMNS:
+                assert value == (full[msno][col] if msno in cohort else 0), (msno, col)
+            else:
+                assert value == full[msno][col], (msno, col)
