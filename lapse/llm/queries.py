@@ -31,7 +31,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each toxicity category for every document, and whether it is toxic."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     chain = toxicity.train(docs, _table(spark, data_dir, "labels"))
-    return toxicity.score(docs, chain).select("doc_id", "toxicity.*", "toxic")
+    return toxicity.score(docs, chain).select(
+        "doc_id", *[F.col(f"toxicity.{c}").alias(f"{c}_probability") for c in chain.categories], "toxic")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
