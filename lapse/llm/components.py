@@ -11,24 +11,28 @@ from lapse.session import cut_lineage
 def components(links: DataFrame) -> DataFrame:
     """The least node reachable from each linked node.
 
-    ``links`` has columns ``a`` and ``b`` of one orderable type; order, repeats and
+    ``links`` has two columns of one orderable type; order, repeats and
     loops do not matter. Returns ``node`` and ``root``, one row per node in a proper
     link, roots included. Each step combines a node's neighbours before the shuffle,
     so a node with very many links does not gather them in one task.
     """
-    stars = cut_lineage(links.select("a", "b").where("a <> b").select(
+    stars = cut_lineage(links.toDF("a", "b").where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
+    seen = None
+    while (state := _digest(stars)) != seen:
+        seen = state
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                               F.col("m").alias("b")).distinct()
-        after = cut_lineage(small)
-        changed = after.join(stars, ["a", "b"], "left_anti").limit(1).count() or stars.join(after, ["a", "b"], "left_anti").limit(1).count()
-        stars = after
-        if not changed:
-            break
+        stars = cut_lineage(small)
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         stars.select("b", "b").distinct())
+
+
+def _digest(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    pair = F.xxhash64("a", "b").cast("decimal(20,0)")
+    return tuple(links.agg(F.count("*"), F.sum(pair), F.sum(pair % 1000003 * (pair % 999983))).first())

@@ -4,8 +4,8 @@ A document's set holds the hashes of its distinct runs of ``shingle`` lower-case
 words. One permutation hashes the set into bins; an empty bin borrows from the
 first filled one in its own fixed random order (optimal densification). Documents
 that agree on a whole band of bins share a bucket. A bucket offers pairs of its
-centre with each other member, never all pairs; members of a bucket that then lie
-in different components form new stars until every bucket is settled. Each pair
+centre with each other member, never all pairs; members that then lie in different
+components form stars around up to 16 new centres, until every bucket is settled. Each pair
 counts only if the full sets are similar enough.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm.components import components
@@ -105,20 +105,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     stars, centres = None, 1
     while members.limit(1).count():
-        order = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("h"), "node", "root")).alias(f"c{i}") for i in range(centres)]
-        chosen = members.groupBy("bucket").agg(*order).select(
-            "bucket", F.array_distinct(F.transform(F.array(*[f"c{i}" for i in range(centres)]),
-                                                   lambda c: F.struct(c["node"].alias("node"), c["root"].alias("root")))).alias("centres"))
-        starred = members.join(chosen, "bucket")
-        pairs = starred.select("node", "root", F.explode("centres").alias("c")).where("c.root <> root").select(
-            F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct()
-        links = _similar(pairs, sets, percent)
-        stars = cut_lineage(components(links if stars is None else links.union(stars.select("node", "root"))))
-        rest = (starred.where("not exists(centres, c -> c.node = node)").select("bucket", "node")
+        chosen = (members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("slot"))
+                  .agg(F.min(F.struct("node", "root")).alias("centre")).select("bucket", "centre"))
+        pairs = (members.join(chosen, "bucket").where("centre.root <> root")
+                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+        links = cut_lineage(_similar(pairs, sets, percent))
+        if stars is None or links.limit(1).count():
+            stars = cut_lineage(components(links if stars is None else links.union(stars)))
+        rest = (members.select("bucket", "node").join(chosen.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
                 .join(stars, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
-        open_buckets = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("bucket")
-        members = cut_lineage(rest.join(open_buckets, "bucket"))
-        centres = min(4 * centres, 16)
+        unsettled = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("bucket")
+        members = cut_lineage(rest.join(unsettled, "bucket"))
+        centres = 16
 
     grouped = classes.select("set_key", "class_id", "node")
     if stars is not None:
