@@ -104,6 +104,6 @@ def apply_rules(pages: DataFrame, rules: DataFrame, url_column: str = "url", def
         answers.append(_decider(pages.sparkSession.sparkContext.broadcast(by_host))("host", "path"))
     names = [f"__pass{k}" for k in range(passes)]
     found = found.select("*", *[a.alias(n) for a, n in zip(answers, names, strict=True)])
-    ranked = [F.struct(F.length(f"{n}.host").alias("a"), F.length(f"{n}.path").alias("b"), n) for n in names]
-    best = (F.greatest(*ranked) if passes > 1 else ranked[0])[names[0]]
+    ranked = [F.struct(F.length(f"{n}.host").alias("a"), F.length(f"{n}.path").alias("b"), F.col(n).alias("rule")) for n in names]
+    best = (F.greatest(*ranked) if passes > 1 else ranked[0])["rule"]
     return found.withColumn("rule", F.concat(best["host"], best["path"])).withColumn("verdict", F.coalesce(best["verdict"], F.lit(default))).drop(*names)
