@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lapse.llm.words import SECOND_BASE, mix, spans, text_blocks, window_hashes, word_hashes
 from lapse.session import cut_lineage
 
-RUN = 3
+RUN = 2
 """Words in the runs among which a minimiser is chosen."""
 BUCKET_WINDOWS = 2_000_000
 """A bucket with more windows than this is counted by a distributed aggregation instead of in memory."""
@@ -65,7 +65,7 @@ def pack(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
         texts.append((data[np.arange(sizes.sum()) + np.repeat(starts[head][order] - begin, sizes)], begin, sizes))
         heads.append(packed[order])
         where.append(bucket[head][order])
-    codec, rows = pa.Codec("zstd", 1), ([], [], [], [])
+    codec, rows = pa.Codec("zstd", 3), ([], [], [], [])
     if heads:
         # Stretches of one bucket are contiguous in each block; gather them over the blocks.
         cuts = [np.flatnonzero(np.diff(w, prepend=-1)) for w in where]
@@ -74,7 +74,8 @@ def pack(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
             for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(w)], strict=True):
                 parts.setdefault(int(w[a]), []).append((k, a, b))
         for b, found in parts.items():
-            head = b"".join(heads[k][i:j].tobytes() for k, i, j in found)
+            stretches = np.concatenate([heads[k][i:j] for k, i, j in found])
+            head = b"".join(stretches[c].tobytes() for c in _PACK.names)  # by column, which packs better
             body = b"".join(texts[k][0][texts[k][1][i]:texts[k][1][j - 1] + texts[k][2][j - 1]].tobytes() for k, i, j in found)
             rows[0].append(b)
             rows[1].append(len(head))
@@ -87,7 +88,10 @@ def pack(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
 def _windows(head: int, size: int, packed: bytes, window: int) -> pd.DataFrame:
     """All windows of one packed string."""
     raw = pa.Codec("zstd").decompress(packed, size)
-    stretches = np.frombuffer(raw, _PACK, head // _PACK.itemsize)
+    stretches, at = np.empty(head // _PACK.itemsize, _PACK), 0
+    for column in _PACK.names:
+        stretches[column] = np.frombuffer(raw, _PACK[column], len(stretches), at)
+        at += stretches[column].nbytes
     bounds = np.concatenate(([0], np.cumsum(stretches["bytes"], dtype=np.int64)))
     starts, ends, first = spans(data := np.frombuffer(raw, np.uint8, offset=head), bounds)
     words = word_hashes(data, starts, ends)
