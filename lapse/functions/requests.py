@@ -95,10 +95,27 @@ def aligned_value(features: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at(features, F.lit(name)), F.lit(0.0))
 
 
-def aligned_value_sql(features_column: str, name: str) -> str:
-    """SQL of :func:`aligned_value` for a map column, for use inside compiled model expressions."""
+def model_value_sql(features_column: str, name: str, categorical: dict[str, list[str]]) -> str:
+    """SQL of a model input from a map of request features.
+
+    A number is the request's value, or 0 when absent. A model that was fitted with
+    ``age_group`` gets the level number of the request's ``bd``, as the feature table
+    would have it, unless the request gives the number itself; without either it is
+    the number of ``unknown``.
+    """
+    from lapse.operators.members import AGE_GROUPS, UNKNOWN
     from lapse.operators.trees import sql_string
-    return f"coalesce(try_element_at(`{features_column}`, {sql_string(name)}), 0.0D)"
+
+    def given(key: str) -> str:
+        return f"try_element_at(`{features_column}`, {sql_string(key)})"
+
+    if name not in categorical:
+        return f"coalesce({given(name)}, 0.0D)"
+    unknown = f"{categorical[name].index(UNKNOWN)}.0D"
+    if name != "age_group":
+        return f"coalesce({given(name)}, {unknown})"
+    groups = " ".join(f"WHEN least({given('bd')}, 100) <= {upper} THEN {categorical[name].index(label)}.0D" for label, upper in AGE_GROUPS)
+    return f"coalesce({given(name)}, CASE WHEN coalesce({given('bd')}, 0) <= 0 THEN {unknown} {groups} ELSE {unknown} END)"
 
 
 def features_json(features: Column) -> Column:

@@ -44,7 +44,7 @@ def align_features(valid: DataFrame, model_features: list[str]) -> DataFrame:
 
 def score_valid(valid: DataFrame, model: TR.TreeModel, keep=("request_id",)) -> DataFrame:
     """Probability and class of each request from its sparse feature map."""
-    margin = TR.margin_expr(model, value_sql=lambda f: RQ.aligned_value_sql("features", f))
+    margin = TR.margin_expr(model, value_sql=lambda f: RQ.model_value_sql("features", f, model.categorical))
     return valid.select(*keep, sigmoid(margin).alias("churn_probability")).withColumn(
         "churn_prediction", (F.col("churn_probability") >= TR.DECISION_THRESHOLD).cast("int"))
 
@@ -61,7 +61,7 @@ def explain_valid(valid_explain: DataFrame, model: TR.TreeModel) -> DataFrame:
     """Probability, class and the top_n largest impacts of each explain request."""
     scored = score_valid(valid_explain, model, keep=("request_id", "top_n", "features"))
     staged = scored.select("request_id", "top_n", "churn_probability", "churn_prediction",
-                           *[RQ.aligned_value(F.col("features"), f).alias(f"_f{i}")
+                           *[F.expr(RQ.model_value_sql("features", f, model.categorical)).alias(f"_f{i}")
                              for i, f in enumerate(model.features)])
     imp = SH.with_impacts(staged, SH.build_tables(model),
                           ["request_id", "top_n", "churn_probability", "churn_prediction"],

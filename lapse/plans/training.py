@@ -68,7 +68,8 @@ def weighted(train: DataFrame) -> DataFrame:
 
 
 def scored_rows(df: DataFrame, model: TR.TreeModel) -> DataFrame:
-    return TR.score(df, model, keep=("msno", "is_churn")).select(
+    """Score prepared rows, whose categories already are the level numbers that the model was fitted to."""
+    return TR.score(df, dataclasses.replace(model, categorical={}), keep=("msno", "is_churn")).select(
         "msno", F.col("churn_probability").alias("p"), F.col("is_churn").alias("y"), "churn_prediction")
 
 
