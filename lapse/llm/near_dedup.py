@@ -5,7 +5,7 @@ words. One permutation hashes the set into bins; an empty bin borrows from the
 first filled one in its own fixed random order (optimal densification). Documents
 that agree on a whole band of bins share a bucket. A bucket offers pairs of its
 centre with each other member, never all pairs; members that then lie in different
-components form stars around up to 16 new centres, until every bucket is settled. Each pair
+components form stars around up to four new centres, until every bucket is settled. Each pair
 counts only if the full sets are similar enough.
 """
 
@@ -116,7 +116,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .join(stars, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
         unsettled = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("bucket")
         members = cut_lineage(rest.join(unsettled, "bucket"))
-        centres = 16
+        centres = 4
 
     grouped = classes.select("set_key", "class_id", "node")
     if stars is not None:
