@@ -4,9 +4,13 @@ A document's set holds the hashes of its distinct runs of ``shingle`` lower-case
 words. One permutation hashes the set into bins; an empty bin borrows from the
 first filled one in its own fixed random order (optimal densification). Documents
 that agree on a whole band of bins share a bucket. A bucket offers pairs of its
-centre with each other member, never all pairs; members that then lie in different
-components form stars around up to four new centres, until every bucket is settled. Each pair
-counts only if the full sets are similar enough.
+centre with each other member, never all pairs; a pair counts only if the full sets
+are similar enough.
+
+Where a bucket's members then lie in different components, as with many documents
+around one long passage, they are dealt anew by their rarest shingles: similar sets
+share one of these, and its place in each set bounds the size of a partner. Stars
+around the smallest sets settle these buckets in a few rounds.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm.components import components
@@ -25,6 +29,11 @@ from lapse.session import cut_lineage
 
 BINS, ROWS = 128, 4
 """128 bins in 32 bands of 4: a pair of similarity 0.75 misses every bucket once in 200,000 times."""
+CENTRES = 64
+"""Stars formed at once in an unsettled bucket; members of one component share a slot, so that small ones get their turn."""
+RARITY_SLOTS = 1 << 20
+"""Size of the table that tells rare shingles from common ones."""
+_SLOT_SHIFT = 20
 _BIN_BITS = np.uint64(57)
 _LOWEST = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
 _random = np.random.default_rng(75)
@@ -97,40 +106,89 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         signed.where("id is not null and set_key is not null").groupBy("set_key")
         .agg(F.min("id").alias("class_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()))
-    entries = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = cut_lineage(entries.join(shared, "bucket").withColumn("root", F.col("node")))
-    wanted = members.select("node").distinct().join(classes.select("node", "class_id", "set_key", "size"), "node")
+    entries = classes.select(F.explode("bands").alias("bucket"), "node", "size", F.floor(F.col("size") * 100 / percent).alias("reach"))
+    stars = docs.sparkSession.createDataFrame([], "node long, root long")
+    unsettled = _unsettled(entries, stars)
+    wanted = unsettled.select("node").distinct().join(classes.select("node", "class_id", "set_key"), "node")
     sets = _full_sets(docs, wanted, shingle)
-
-    stars, centres = None, 1
-    while members.limit(1).count():
-        chosen = (members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("slot"))
-                  .agg(F.min(F.struct("node", "root")).alias("centre")).select("bucket", "centre"))
-        pairs = (members.join(chosen, "bucket").where("centre.root <> root")
-                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
-        links = cut_lineage(_similar(pairs, sets, percent))
-        if stars is None or links.limit(1).count():
-            stars = cut_lineage(components(links if stars is None else links.union(stars)))
-        rest = (members.select("bucket", "node").join(chosen.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
-                .join(stars, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
-        unsettled = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("bucket")
-        members = cut_lineage(rest.join(unsettled, "bucket"))
-        centres = 4
-
-    grouped = classes.select("set_key", "class_id", "node")
-    if stars is not None:
-        grouped = grouped.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        least = grouped.groupBy("root").agg(F.min("class_id").alias("component_id"))
-        grouped = grouped.join(least, "root").select("set_key", "component_id")
-    else:
-        grouped = grouped.select("set_key", F.col("class_id").alias("component_id"))
+    unsettled, stars = _compare_with_centres(unsettled, stars, sets, percent, "node", F.lit(0))
+    unsettled = _unsettled(_rare_shingles(sets.join(unsettled.select("node").distinct(), "node", "left_semi"), percent), stars)
+    turn = 0
+    while unsettled.limit(1).count():
+        turn += 1
+        slot = F.pmod(F.xxhash64("root", F.lit(turn)), F.lit(CENTRES))
+        unsettled, stars = _compare_with_centres(unsettled, stars, sets, percent, "size", slot)
+
+    grouped = classes.select("set_key", "class_id", "node").join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = grouped.groupBy("root").agg(F.min("class_id").alias("component_id"))
+    grouped = grouped.join(least, "root").select("set_key", "component_id")
     found = signed.select("id", "n_shingles", "set_key").join(grouped, "set_key", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def _unsettled(entries: DataFrame, stars: DataFrame) -> DataFrame:
+    """The entries, with their roots, of buckets that hold several components within reach of each other."""
+    rooted = entries.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spread = [F.min("size").alias("least"), F.min("root").alias("lo"), F.max("root").alias("hi")]
+    several = rooted.groupBy("bucket").agg(*spread).where("lo < hi").select("bucket", "least")
+    near = cut_lineage(rooted.join(several, "bucket").where("reach >= least").select(rooted.columns))
+    several = near.groupBy("bucket").agg(*spread).where("lo < hi").select("bucket")
+    return cut_lineage(near.join(several, "bucket"))
+
+
+def _compare_with_centres(unsettled: DataFrame, stars: DataFrame, sets: DataFrame, percent: int,
+                          order: str, slot: Column) -> tuple[DataFrame, DataFrame]:
+    """Link each bucket's first member by ``order`` in every slot to all its others; returns what stays unsettled, and the components."""
+    centre = F.min_by(F.struct("node", "root", "size", "reach"), F.struct(order, "node")).alias("centre")
+    chosen = cut_lineage(unsettled.withColumn("slot", slot).groupBy("bucket", "slot").agg(centre).select("bucket", "centre"))
+    pairs = (unsettled.join(chosen, "bucket").where("centre.root <> root and reach >= centre.size and centre.reach >= size")
+             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+    links = cut_lineage(_similar(pairs, sets, percent))
+    if links.limit(1).count():
+        stars = cut_lineage(components(links.union(stars)))
+    rest = unsettled.drop("root").join(chosen.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
+    return _unsettled(rest, stars), stars
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets by shingle: each set's rarest ones, as many as a similar set could lack, and one more.
+
+    Rarity is a count in a table of fixed size; shingles that share a slot only
+    lose some of their order. If the first shingle that two similar sets share has
+    ``k`` others before it in one set, both sizes are bounded by what follows it: ``reach``
+    is the largest size that a partner can have.
+    """
+    slots = lambda members: (members >> np.uint64(_SLOT_SHIFT)).astype(np.int64) % RARITY_SLOTS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(slots(batch.column("members").flatten().to_numpy().view(np.uint64)), minlength=RARITY_SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    counted = sets.select("members").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(RARITY_SLOTS, np.int64)
+    rarity[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, members in zip(batch.column("node").to_pylist(), batch.column("members"), strict=True):
+                members = members.values.to_numpy().view(np.uint64)
+                size, n = len(members), rarity[slots(members)]
+                first = np.lexsort((members, n))[:size - -(-percent * size // 100) + 1]
+                reach = (size - np.arange(len(first))) * (100 + percent) // percent - size
+                shared = n[first] > 1
+                rows = int(shared.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(members[first][shared].view(np.int64)), pa.array(np.full(rows, node)), pa.array(np.full(rows, size)), pa.array(reach[shared])],
+                    ["bucket", "node", "size", "reach"])
+
+    return sets.select("node", "members").mapInArrow(deal, "bucket long, node long, size long, reach long")
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """The full sets of the wanted classes: node, size, members."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,4 +213,4 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("members").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(100 * both >= percent * (F.col("size_a") + F.col("size_b") - both)).select("a", "b"))
+            .where((100 + percent) * both >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
