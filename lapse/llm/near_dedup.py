@@ -112,7 +112,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     wanted = unsettled.select("node").distinct().join(classes.select("node", "class_id", "set_key"), "node")
     sets = _full_sets(docs, wanted, shingle)
     unsettled, stars = _compare_with_centres(unsettled, stars, sets, percent, "node", F.lit(0))
-    unsettled = _unsettled(_rare_shingles(sets.join(unsettled.select("node").distinct(), "node", "left_semi"), percent), stars)
+    sets = cut_lineage(sets.join(unsettled.select("node").distinct(), "node", "left_semi"))
+    unsettled = _unsettled(_rare_shingles(sets, percent), stars)
     turn = 0
     while unsettled.limit(1).count():
         turn += 1
