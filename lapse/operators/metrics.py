@@ -94,7 +94,7 @@ def evaluation(scored: DataFrame, score_col: str = "p", label_col: str = "y",
         (F.col("_p") + F.col("_n")).cast("bigint").alias("rows"),
         F.col("_p").cast("bigint").alias("positives"),
         (F.col("_loss") / (F.col("_p") + F.col("_n"))).alias("log_loss"),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n")))
         .alias("roc_auc"))
 
 
@@ -128,7 +128,7 @@ def approx_auc(scored: DataFrame, score_col: str = "p", label_col: str = "y",
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("_u")).select(
         (F.col("_p") + F.col("_n")).cast("bigint").alias("rows"),
         F.col("_p").cast("bigint").alias("positives"),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n")))
         .alias("roc_auc"))
 
 
