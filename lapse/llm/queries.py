@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import bpe, exact_dedup, language, near_dedup, packing, sharding, substring_dedup, toxicity, url_rules, vector_search
+from lapse.llm import (alignment, bpe, exact_dedup, language, near_dedup, packing, sharding, substring_dedup, toxicity, url_rules,
+                       vector_search, warc, whitening)
 from lapse.session import join_path, new_run_path
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -109,3 +110,24 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.apply_rules(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document, and how usual its links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.align(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.link_support(found)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sixteen whitened coordinates of every embedding."""
+    vectors = whitening.quantised(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return whitening.whiten(vectors, "vec_id", whitening.fit(vectors))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records that are read back from them."""
+    pages, folder = _table(spark, data_dir, "pages"), new_run_path(spark, "archives")
+    warc.write_archives(pages, folder)
+    as_id = lambda c: F.col(c).try_cast(pages.schema["page_id"].dataType)
+    return warc.read_archives(spark, folder).select(as_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", as_id("refers_to").alias("refers_to"))
