@@ -14,7 +14,6 @@ import dataclasses
 import datetime as dt
 import logging
 import statistics
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from lapse.operators import sampling as S
 from lapse.operators import trees as TR
 from lapse.plans import features as PF
 from lapse.plans.scoring import feature_impacts, long_impacts, write_scores_csv
-from lapse.session import join_path, new_run_id, new_run_path
+from lapse.session import cut_lineage, join_path, new_run_id, new_run_path
 from lapse.sources import model_store as MS
 from lapse.sources import registry as RG
 from lapse.sources.prediction_log import LOG_COLUMNS, append_predictions
@@ -60,13 +59,6 @@ def prepared(feats: DataFrame):
     return flist, matrix
 
 
-def weighted(train: DataFrame) -> DataFrame:
-    """Give every training row the balancing weight of its class."""
-    w = {r["is_churn"]: r["weight"] for r in S.class_weights(train).collect()}
-    lookup = F.create_map(*[x for c, v in w.items() for x in (F.lit(c), F.lit(float(v)))])
-    return train.withColumn("weight", lookup[F.col("is_churn")])
-
-
 def scored_rows(df: DataFrame, model: TR.TreeModel) -> DataFrame:
     """Score prepared rows, whose categories already are the level numbers that the model was fitted to."""
     return TR.score(df, dataclasses.replace(model, categorical={}), keep=("msno", "is_churn")).select(
@@ -80,11 +72,9 @@ def train_model(spark: SparkSession, feats: DataFrame, model_path: str,
     names = [f for f, _ in flist]
     kinds = dict(flist)
     categorical = {f: P.CATEGORICAL_LEVELS[f] for f, k in flist if k == "categorical"}
-    split = S.stratified_holdout(matrix, 0.2, params.seed)
-    train = weighted(split.where(~F.col("is_valid")))
-    valid = split.where(F.col("is_valid"))
-    fit = B.fit_with_early_stopping(spark, train, valid, names, join_path(model_path, "work"), params,
-                                    categorical=categorical)
+    split = S.stratified_holdout(matrix, 0.2, params.seed).withColumn("fold", F.col("is_valid").cast("int"))
+    valid = split.where("is_valid")
+    fit, = B.fit_folds(split, names, [1], params, categorical)
     MS.save_model(spark, fit.model, model_path, kinds)
     MS.save_curve(spark, fit, model_path)
     saved = MS.load_saved_model(spark, model_path)
@@ -218,33 +208,17 @@ def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cross-validation
 
 
-def cross_validation_runs(spark: SparkSession, feats: DataFrame, work_dir: str,
-                          params: B.BoostingParams = B.BoostingParams(), k: int = CV_FOLDS,
-                          parallelism: int = CV_FOLDS) -> DataFrame:
-    """fold, valid_rows, logloss, auc, num_trees for k stratified folds.
-
-    Folds are fitted concurrently from driver threads, the way MLlib's own
-    tuning runs candidate fits; each fit is itself distributed.
-    """
+def cross_validation_runs(spark: SparkSession, feats: DataFrame, params: B.BoostingParams = B.BoostingParams(),
+                          k: int = CV_FOLDS) -> DataFrame:
+    """fold, valid_rows, logloss, auc, num_trees for k stratified folds, all fitted in the same jobs."""
     flist, matrix = prepared(feats)
     names = [f for f, _ in flist]
     categorical = {f: P.CATEGORICAL_LEVELS[f] for f, kd in flist if kd == "categorical"}
-    folds = S.stratified_folds(matrix, k, params.seed).cache()
-
-    def one(fold: int):
-        train = weighted(folds.where(F.col("fold") != fold))
-        valid = folds.where(F.col("fold") == fold)
-        fit = B.fit_with_early_stopping(spark, train, valid, names, join_path(work_dir, f"fold{fold}"),
-                                        params, categorical=categorical)
-        ev = MX.evaluation(scored_rows(valid, fit.model)).first()
-        return (fold, int(ev["rows"]), float(ev["log_loss"]),
-                None if ev["roc_auc"] is None else float(ev["roc_auc"]), len(fit.model.trees))
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(one, range(1, k + 1)))
-    finally:
-        folds.unpersist()
+    folds = cut_lineage(S.stratified_folds(matrix, k, params.seed))
+    rows = []
+    for fold, fit in enumerate(B.fit_folds(folds, names, list(range(1, k + 1)), params, categorical), 1):
+        ev = MX.evaluation(scored_rows(folds.where(F.col("fold") == fold), fit.model)).first()
+        rows.append((fold, int(ev["rows"]), float(ev["log_loss"]), None if ev["roc_auc"] is None else float(ev["roc_auc"]), len(fit.model.trees)))
     return spark.createDataFrame(rows, "fold INT, valid_rows BIGINT, logloss DOUBLE, auc DOUBLE, num_trees INT")
 
 
@@ -256,7 +230,7 @@ def run_cross_validation(spark: SparkSession, data_dir: str,
                          params: B.BoostingParams = B.BoostingParams()) -> DataFrame:
     feats = _stored_features(spark, data_dir)
     path = RG.new_entry_run(spark, _cv_key(spark, data_dir, params), "cv")
-    cross_validation_runs(spark, feats, join_path(path, "work"), params).coalesce(1) \
+    cross_validation_runs(spark, feats, params).coalesce(1) \
         .write.parquet(join_path(path, "folds"))
     return spark.read.parquet(join_path(path, "folds"))
 

@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, such as a checkpoint that a newer one replaces."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 _CODE_FINGERPRINT: list[str] = []
 
 
