@@ -13,6 +13,7 @@ from lapse.functions.dates import CUTOFF_DATE, compact_date, days_until
 # Age bins, right-closed: (0, 18], (18, 35], (35, 50], (50, 100].
 AGE_GROUPS = (("0-18", 18), ("19-35", 35), ("36-50", 50), ("51+", 100))
 UNKNOWN = "unknown"
+PROFILE_COLUMNS = ("msno", "city", "bd", "gender", "registered_via", "registration_init_time")
 
 
 def clean_age(bd: Column) -> Column:
@@ -33,6 +34,7 @@ def member_features(members: DataFrame, cutoff: str = CUTOFF_DATE) -> DataFrame:
     """One row per members row: bounded age, filled gender, parsed date, tenure, age group.
 
     Repeated profile rows stay repeated; :func:`duplicate_member_keys` finds them.
+    Columns that the cleaning doesn't know pass through behind the registration date.
     """
     bd = clean_age(F.col("bd"))
     reg = compact_date("registration_init_time")
@@ -43,6 +45,7 @@ def member_features(members: DataFrame, cutoff: str = CUTOFF_DATE) -> DataFrame:
         F.coalesce(F.col("gender"), F.lit(UNKNOWN)).alias("gender"),
         "registered_via",
         reg.alias("registration_init_time"),
+        *[c for c in members.columns if c not in PROFILE_COLUMNS],
         days_until(cutoff, reg).alias("tenure_days"),
         age_group(bd).alias("age_group"),
     )

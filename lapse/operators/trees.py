@@ -13,6 +13,7 @@ expression runs inside whole-stage code generation.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -286,6 +287,11 @@ def node_table(model: TreeModel) -> list[tuple]:
     return rows
 
 
+def model_version(model: TreeModel) -> str:
+    """A name that changes with the model's trees or features."""
+    return "trees-" + hashlib.sha256(repr((model.features, node_table(model))).encode()).hexdigest()[:16]
+
+
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()), T.StructField("node_id", T.IntegerType()),
     T.StructField("feature", T.StringType()), T.StructField("threshold", T.DoubleType()),

@@ -21,7 +21,11 @@ from lapse.operators import usage as U
 from lapse.session import join_path, new_run_path
 from lapse.sources import registry as RG
 from lapse.sources.feature_store import FEATURE_COLUMNS, read_feature_table, write_feature_table
-from lapse.sources.tables import read_raw_tables, read_table
+from lapse.sources.tables import RAW_TABLES, read_csv_table, read_raw_tables, read_table
+
+
+# The kinds of feature table that are kept for each input.
+FULL, COHORT, NO_LEAKAGE = ({"feature_table": kind} for kind in ("full", "cohort", "no leakage"))
 
 
 class FeatureJobError(RuntimeError):
@@ -49,7 +53,13 @@ def assemble_features(labels: DataFrame, members: DataFrame, trans: DataFrame, l
     joined = (spine.join(prof, "msno", "left")
               .join(pay, "msno", "left")
               .join(use, "msno", "left"))
-    return joined.select(*FEATURE_COLUMNS).na.fill(0)
+    return joined.select(*feature_columns(prof)).na.fill(0)
+
+
+def feature_columns(profiles: DataFrame) -> list[str]:
+    """The feature table's columns; further profile columns follow the registration date."""
+    at = FEATURE_COLUMNS.index("registration_init_time") + 1
+    return [*FEATURE_COLUMNS[:at], *[c for c in profiles.columns if c not in FEATURE_COLUMNS], *FEATURE_COLUMNS[at:]]
 
 
 def check_unique_keys(labels: DataFrame, members: DataFrame) -> None:
@@ -98,8 +108,33 @@ def build_feature_table(spark: SparkSession, tables: dict[str, DataFrame], path:
     return stored
 
 
-def feature_table_path(spark: SparkSession, job: str) -> str:
-    return join_path(new_run_path(spark, job), "features.parquet")
+def publish_features(spark: SparkSession, data_dir: str, variant: dict, **options) -> DataFrame:
+    """Build a feature table aside, check it, then make it the current one for these inputs.
+
+    A failed build leaves the current table in place.
+    """
+    run = RG.new_entry_run(spark, RG.input_key(spark, data_dir, variant), "features")
+    table = build_feature_table(spark, read_raw_tables(spark, data_dir), join_path(run, "features.parquet"), **options)
+    RG.mark_complete(spark, run)
+    return table
+
+
+def current_features(spark: SparkSession, data_dir: str, variant: dict | None = None) -> DataFrame:
+    """The newest published feature table for these inputs; an error if there is none."""
+    run = RG.latest_entry_run(spark, RG.input_key(spark, data_dir, variant or FULL), "features", RG.COMPLETE)
+    if run is None:
+        raise FeatureJobError(f"no feature table is stored for {data_dir}")
+    return read_feature_table(spark, join_path(run, "features.parquet"))
+
+
+def build_features_from_exports(spark: SparkSession, export_dir: str, path: str) -> DataFrame:
+    """The full feature build from headered CSV exports, ``<export_dir>/<table>.csv``.
+
+    Payments need no line numbers: a later line of the file corrects an earlier one.
+    Further numeric profile columns become features. Overwrites the table at ``path``.
+    """
+    tables = {name: read_csv_table(spark, join_path(export_dir, f"{name}.csv"), name) for name in RAW_TABLES}
+    return build_feature_table(spark, tables, path)
 
 
 # ---------------------------------------------------------------- jobs
@@ -122,28 +157,23 @@ def usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_subscriber_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full feature build: usage features for every labelled subscriber; writes the table."""
-    tables = read_raw_tables(spark, data_dir)
-    return build_feature_table(spark, tables, feature_table_path(spark, "features-full"))
+    """Full feature build: usage features for every labelled subscriber; publishes the table."""
+    return publish_features(spark, data_dir, FULL)
 
 
 def build_subscriber_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped feature build: usage features only for a seeded 10% cohort."""
-    tables = read_raw_tables(spark, data_dir)
-    return build_feature_table(spark, tables, feature_table_path(spark, "features"),
-                               cohort_fraction=0.1, seed=S.DEFAULT_SEED)
+    return publish_features(spark, data_dir, COHORT, cohort_fraction=0.1, seed=S.DEFAULT_SEED)
 
 
 def build_subscriber_features_no_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build that ignores payments and listening dated after the cutoff."""
-    tables = read_raw_tables(spark, data_dir)
-    return build_feature_table(spark, tables, feature_table_path(spark, "features-no-leakage"),
-                               drop_after_cutoff=True)
+    return publish_features(spark, data_dir, NO_LEAKAGE, drop_after_cutoff=True)
 
 
 def feature_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full feature table to Parquet and read it back unchanged."""
-    path = feature_table_path(spark, "features-roundtrip")
+    path = join_path(new_run_path(spark, "features-roundtrip"), "features.parquet")
     write_feature_table(full_feature_plan(spark, data_dir), path)
     return read_feature_table(spark, path)
 
@@ -159,9 +189,6 @@ def full_feature_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_features(t["churn_labels"], t["members"], t["transactions"], t["user_logs"])
 
 
-FEATURE_TABLE_VERSION = {"feature_table": "full", "layout": 1}
-
-
 def stored_full_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table for these inputs, built once and then reused.
 
@@ -170,12 +197,10 @@ def stored_full_features(spark: SparkSession, data_dir: str) -> DataFrame:
     builds it with all checks of the feature job. The feature build is then
     paid once per input version instead of once per job.
     """
-    key = RG.input_key(spark, data_dir, FEATURE_TABLE_VERSION)
-    run = RG.latest_entry_run(spark, key, "features", "features.parquet/_SUCCESS")
-    if run is None:
-        run = RG.new_entry_run(spark, key, "features")
-        build_feature_table(spark, read_raw_tables(spark, data_dir), join_path(run, "features.parquet"))
-    return read_feature_table(spark, join_path(run, "features.parquet"))
+    try:
+        return current_features(spark, data_dir)
+    except FeatureJobError:
+        return publish_features(spark, data_dir, FULL)
 
 
 def sample_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapse.operators import requests as RO
 from lapse.operators import trees as TR
 from lapse.plans.scoring import stored_model
-from lapse.session import join_path, new_run_path
+from lapse.session import join_path, new_run_path, work_path
 from lapse.sources.prediction_log import append_predictions
 from lapse.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         scored.select("request_id", F.col("features_json").alias("features"),
                       F.col("churn_probability").alias("probability"),
                       F.col("churn_prediction").alias("prediction")),
-        join_path(new_run_path(spark, "request-log"), "log"))
+        work_path(spark, "prediction-log"), model_version=TR.model_version(model))
     return log.select("request_id", F.col("probability").alias("churn_probability"),
                       F.col("prediction").alias("churn_prediction"),
                       F.col("features").alias("features_json"))

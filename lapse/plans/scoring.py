@@ -16,7 +16,7 @@ from lapse.operators import shap as SH
 from lapse.operators import trees as TR
 from lapse.operators.members import UNKNOWN
 from lapse.plans.features import stored_full_features
-from lapse.session import join_path, new_run_path
+from lapse.session import join_path, new_run_path, work_path
 from lapse.sources.prediction_log import LOG_COLUMNS, append_predictions
 from lapse.sources.tables import read_table
 
@@ -178,5 +178,4 @@ def log_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scored.select(F.lit(None).cast("string").alias("features"),
                          F.col("churn_probability").alias("probability"),
                          F.col("churn_prediction").alias("prediction"))
-    path = join_path(new_run_path(spark, "prediction-log"), "log")
-    return append_predictions(spark, rows, path).select(*LOG_COLUMNS)
+    return append_predictions(spark, rows, work_path(spark, "prediction-log"), model_version=TR.model_version(stored_model(spark, data_dir))).select(*LOG_COLUMNS)

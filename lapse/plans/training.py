@@ -89,15 +89,10 @@ def train_model(spark: SparkSession, feats: DataFrame, model_path: str,
     return TrainingRun(saved, kinds, fit, MS.read_card(spark, model_path, CARD_SCHEMA), model_path)
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored full feature table of these inputs (built first if none is stored)."""
-    return PF.stored_full_features(spark, data_dir)
-
-
 def run_training(spark: SparkSession, data_dir: str,
                  params: B.BoostingParams = B.BoostingParams()) -> TrainingRun:
-    """Build features, train, save under the registry key of these inputs."""
-    feats = _stored_features(spark, data_dir)
+    """Train on the published feature table, an error if there is none, and save under the key of these inputs."""
+    feats = PF.current_features(spark, data_dir)
     key = RG.input_key(spark, data_dir, _recipe(params))
     return train_model(spark, feats, RG.new_entry_run(spark, key, "models"), params)
 
@@ -108,6 +103,7 @@ def trained_model_path(spark: SparkSession, data_dir: str,
     key = RG.input_key(spark, data_dir, _recipe(params))
     path = RG.latest_entry_run(spark, key, "models", "card/_SUCCESS")
     if path is None:
+        PF.stored_full_features(spark, data_dir)
         path = run_training(spark, data_dir, params).model_path
     return path
 
@@ -152,6 +148,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on an 80/20 stratified split with early stopping, save, return the model card."""
+    PF.stored_full_features(spark, data_dir)
     return run_training(spark, data_dir).card
 
 
@@ -228,7 +225,7 @@ def _cv_key(spark, data_dir, params):
 
 def run_cross_validation(spark: SparkSession, data_dir: str,
                          params: B.BoostingParams = B.BoostingParams()) -> DataFrame:
-    feats = _stored_features(spark, data_dir)
+    feats = PF.stored_full_features(spark, data_dir)
     path = RG.new_entry_run(spark, _cv_key(spark, data_dir, params), "cv")
     cross_validation_runs(spark, feats, params).coalesce(1) \
         .write.parquet(join_path(path, "folds"))

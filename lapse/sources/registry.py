@@ -14,18 +14,30 @@ import hashlib
 import json
 import pathlib
 import uuid
+from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from lapse.session import join_path, work_path
 from lapse.sources.tables import RAW_TABLES, table_path
 
 
+COMPLETE = "complete"
+
+
 def _status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Total size of the files below a path, and the time of the latest change to any of them."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength()), int(fs.getFileStatus(p).getModificationTime())
+    size, changed = 0, int(fs.getFileStatus(p).getModificationTime())
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        size += int(status.getLen())
+        changed = max(changed, int(status.getModificationTime()))
+    return size, changed
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,9 +68,36 @@ def code_fingerprint() -> str:
     return _CODE_FINGERPRINT[0]
 
 
-def input_key(spark: SparkSession, data_dir: str, recipe: dict) -> str:
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small file in place whole; False, and nothing changed, if the path exists."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = target.getFileSystem(conf)
+    aside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(aside, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    qualified = fs.makeQualified(target)
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(qualified.toUri(), conf).rename(fs.makeQualified(aside), qualified, options)
+    except Py4JJavaError:
+        fs.delete(aside, False)
+        if not fs.exists(target):
+            raise
+        return False
+    return True
+
+
+def mark_complete(spark: SparkSession, run: str) -> None:
+    """Publish a checked run: readers only look at runs with this mark."""
+    create_once(spark, join_path(run, COMPLETE), "")
+
+
+def input_key(spark: SparkSession, data_dir: str, recipe: dict, tables: Iterable[str] = RAW_TABLES) -> str:
     """Key of stored results: input files (path, size, modification time), recipe and code."""
-    parts = [(t, table_path(data_dir, t), *_status(spark, table_path(data_dir, t))) for t in RAW_TABLES]
+    parts = [(t, table_path(data_dir, t), *_status(spark, table_path(data_dir, t))) for t in tables]
     blob = json.dumps({"inputs": parts, "recipe": recipe, "code": code_fingerprint()},
                       sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:16]

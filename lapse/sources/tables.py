@@ -3,7 +3,8 @@
 Every job reads its inputs through :func:`read_table`, which selects the
 declared columns by name and casts them, so a Parquet or CSV file with extra
 columns or wider integer types still yields the same typed DataFrame, and
-Catalyst prunes every column a job does not use straight at the scan.
+Catalyst prunes every column a job does not use straight at the scan. Only
+profiles keep undeclared columns, if numeric: they become model features.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapse.session import join_path
+from lapse.sources.feature_store import FEATURE_COLUMNS
 
 SCHEMAS: dict[str, T.StructType] = {
     "churn_labels": T.StructType([
@@ -56,6 +58,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("endpoint", T.StringType()),
         T.StructField("body", T.StringType()),
     ]),
+    "prediction_log": T.StructType([
+        T.StructField("log_id", T.LongType()),
+        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("features", T.StringType()),
+        T.StructField("probability", T.DoubleType()),
+        T.StructField("prediction", T.IntegerType()),
+        T.StructField("model_version", T.StringType()),
+    ]),
     "model_trees": T.StructType([
         T.StructField("tree_id", T.IntegerType()),
         T.StructField("node_id", T.IntegerType()),
@@ -79,10 +89,17 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
+def further_columns(df: DataFrame, name: str) -> list[str]:
+    """Undeclared columns of the profiles, except those named like a column of the feature table."""
+    if name != "members":
+        return []
+    return [c for c in df.columns if c not in SCHEMAS[name].names and c not in FEATURE_COLUMNS]
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of ``name`` by name, cast to declared types."""
-    schema = SCHEMAS[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the declared columns of ``name`` by name, cast to declared types, and further numeric profile columns."""
+    further = [c for c in further_columns(df, name) if isinstance(df.schema[c].dataType, T.NumericType)]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields], *further)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,26 +107,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
+def file_position(raw: DataFrame) -> DataFrame:
+    """Add ``line_no``, which orders rows as in the files they were scanned from, files by name.
+
+    A file may be split between tasks anywhere. Within a split the generated ids rise with
+    the lines, so file, start of the split and id together restore the order. Must be
+    applied to the scan itself.
+    """
+    names = sorted(raw.inputFiles())
+    files = raw.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "_file string, _number int")
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row"))
+    return placed.join(F.broadcast(files), "_file", "left").withColumn("line_no", F.struct("_number", "_start", "_row")).drop("_file", "_number", "_start", "_row")
+
+
+def _numeric_columns(raw: DataFrame, columns: list[str]) -> dict[str, str]:
+    """Type of each text column that holds nothing but numbers; one scan for all of them."""
+    if not columns:
+        return {}
+    fits = lambda c, t: F.coalesce(F.bool_and(F.col(c).isNull() | F.col(c).try_cast(t).isNotNull()) & (F.count(c) > 0), F.lit(False))
+    found = raw.agg(*[F.struct(fits(c, "bigint").alias("bigint"), fits(c, "double").alias("double")).alias(str(i)) for i, c in enumerate(columns)]).first()
+    return {c: "bigint" if fit["bigint"] else "double" for c, fit in zip(columns, found, strict=True) if fit["double"]}
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headered CSV export of a raw table with its declared schema.
 
     Columns are matched by header name, never by position, and values that do
     not parse become NULL instead of failing the scan. The CSV reader splits
     large files across tasks, so the listening log needs no hand-made chunking.
+    Payments without line numbers get their position in the files instead.
     """
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .option("enforceSchema", False).csv(path))
-    schema = SCHEMAS[name]
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
-        elif isinstance(f.dataType, T.TimestampType):
-            cols.append(F.try_to_timestamp(c).alias(f.name))
-        else:
-            cols.append(F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").alias(f.name))
-    return raw.select(*cols)
+    raw = spark.read.option("header", True).option("escape", '"').option("enforceSchema", False).csv(path)
+    types = {f.name: f.dataType.simpleString() for f in SCHEMAS[name].fields} | _numeric_columns(raw, further_columns(raw, name))
+    placed = "line_no" in types and "line_no" not in raw.columns
+    rows = file_position(raw) if placed else raw
+    return rows.select(*[F.col(c) if placed and c == "line_no" else F.col(c).try_cast(t).alias(c) for c, t in types.items()])
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str,

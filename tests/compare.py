@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("churn_labels", "members", "transactions", "user_logs", "score_requests",
+TABLES = ("churn_labels", "members", "transactions", "user_logs", "score_requests", "prediction_log",
           "model_trees", "model_features")
 
 
