@@ -2,11 +2,11 @@
 
 import pytest
 
-from lapse.plans import audit, features, history, prediction_history, requests, scoring, training
+from lapse.plans import audit, features, history, panel, prediction_history, requests, scoring, training
 from lapse.plans.sql import available, load
 from tests.compare import assert_same_rows, duck
 
-MODULES = (features, history, audit, scoring, requests, training, prediction_history)
+MODULES = (features, history, audit, scoring, requests, training, prediction_history, panel)
 
 
 def job(name):
