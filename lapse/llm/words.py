@@ -2,8 +2,8 @@
 
 A word is a longest run of bytes other than space, tab, line feed, vertical tab,
 form feed and carriage return, so it can be found in UTF-8 bytes without decoding.
-Hashes are polynomial with random 64-bit values for the bytes; prefix sums give
-the hash of every word, and of every window of words, in a few passes.
+A word's hash adds up scrambled values of its bytes and their places; a window's hash is
+polynomial in its words. Prefix sums give all of them in a few passes.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 """As BYTE_VALUES, with A-Z read as a-z."""
 
-_BYTE_BASE, _WORD_BASE, SECOND_BASE = 0x9E3779B97F4A7C15 | 5, 0xD6E8FEB86659FD93 | 5, 0xA0761D6478BD642F | 5
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
+_WORD_BASE, SECOND_BASE = 0xD6E8FEB86659FD93 | 5, 0xA0761D6478BD642F | 5
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -93,13 +94,26 @@ def spans(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = _SPACE)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash for each span of bytes."""
-    up, down = _power(_BYTE_BASE, len(data) + 1)
+    """A 64-bit hash for each span of bytes; spans with the same start may differ in length.
+
+    A polynomial in the bytes would give equal hashes to some long words of two letters,
+    so each byte is scrambled together with its place in the word before the sum.
+    """
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    place = np.ones(len(data), np.int64)
+    place[:starts[0] + 1] = 0
+    place[starts[1:]] = 1 - np.diff(starts)
+    term = np.cumsum(place).view(np.uint64)
+    term *= _PLACE
+    term ^= values[data]
+    term *= np.uint64(0xFF51AFD7ED558CCD)
+    term ^= term >> np.uint64(32)
+    term *= np.uint64(0xC4CEB9FE1A85EC53)
+    term ^= term >> np.uint64(29)
     total = np.zeros(len(data) + 1, np.uint64)
-    term = values[data]
-    term *= up[:len(data)]
     np.cumsum(term, out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return mix(total[ends] - total[starts])
 
 
 def window_hashes(words: np.ndarray, size: int, base: int = _WORD_BASE) -> np.ndarray:
