@@ -7,7 +7,7 @@ from models that did not see the document (out-of-fold), as they will in use.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ LABELLED_DOCUMENTS = 8000
 """Most labelled documents that training sees; they are chosen by a hash of the id."""
 LEAST_DOCUMENTS = 15
 """A feature counts if it is in so many of these, or in one of fifty if they are few."""
+CLEAN_LOSS = 0.05
+"""Largest share of clean documents that a filter may take for toxic ones."""
 PREFIX = 4
 CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 """The chain, in order, as conditions on the label table."""
@@ -42,6 +44,7 @@ class Chain:
     categories: list[str]
     links: list[Link]
     used: np.ndarray
+    threshold: float = 0.5
 
 
 def document_features(column: pa.Array, used: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -71,7 +74,7 @@ def _probability(scores: np.ndarray) -> np.ndarray:
 
 def _fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, earlier: np.ndarray, target: np.ndarray, steps: int = 80) -> Link:
     """Logistic regression with a small quadratic penalty, by Adam over all rows."""
-    n, width = len(target), int(features.max(initial=0)) + 1
+    n, width = len(target), int(features.max(initial=-1)) + 1
     weights, first, second = np.zeros(width + earlier.shape[1]), 0.0, 0.0
     bias = float(np.log((target.sum() + 0.5) / (n - target.sum() + 0.5)))
     for step in range(1, steps + 1 if 0 < target.sum() < n else 1):
@@ -88,29 +91,50 @@ def _score(link: Link, n: int, rows: np.ndarray, features: np.ndarray, values: n
     return _probability(np.bincount(rows, values * link.words[features], n) + earlier @ link.earlier + link.bias)
 
 
-def fit_chain(documents: Sequence[tuple[np.ndarray, np.ndarray]], targets: dict[str, np.ndarray], folds: int = 3) -> Chain:
-    """Fit the chain to documents, each its features and values."""
-    n = len(documents)
-    rows = np.repeat(np.arange(n), [len(f) for f, _ in documents])
-    features, values = (np.concatenate([np.empty(0, t), *(d[k] for d in documents)]) for k, t in ((0, np.int64), (1, float)))
+def best_threshold(chances: np.ndarray, target: np.ndarray, clean_loss: float = CLEAN_LOSS) -> float:
+    """Where the share found of the documents in question exceeds the share of wrong alarms the most; 0.5 without a choice.
+
+    At most ``clean_loss`` of the other documents may reach the threshold. It lies halfway
+    to the next lower probability, since new documents fall between those seen.
+    """
+    if not 0 < target.sum() < len(target):
+        return 0.5
+    order = np.argsort(-chances, kind="stable")
+    ranked, hit = chances[order], target[order] > 0
+    ends = np.flatnonzero(np.diff(ranked, append=-1.0))
+    wrong = np.cumsum(~hit)[ends] / (~hit).sum()
+    gain = np.where(wrong <= clean_loss, np.cumsum(hit)[ends] / hit.sum() - wrong, -1.0)
+    if gain.max() < 0:
+        return float(np.nextafter(ranked[0], 2))
+    at = ends[gain.argmax()]
+    return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0.0)) / 2)
+
+
+def fit_chain(lengths: np.ndarray, features: np.ndarray, values: np.ndarray, targets: dict[str, np.ndarray], folds: int = 3) -> Chain:
+    """Fit the chain to documents, given the number of features of each, and all features and values in a row.
+
+    The threshold of the last category comes from its out-of-fold predictions.
+    """
+    n = len(lengths)
     used = np.bincount(features, minlength=FEATURES) >= max(1, min(LEAST_DOCUMENTS, n // 50))
-    place = np.cumsum(used) - 1
-    rows, features, values = rows[used[features]], place[features[used[features]]], values[used[features]]
-    fold, earlier, links = np.arange(n) % folds, np.empty((n, 0)), []
-    for k, target in enumerate(targets.values()):
+    kept = used[features]
+    rows = np.repeat(np.arange(n, dtype=np.int32), lengths)[kept]
+    features, values = (np.cumsum(used, dtype=np.int32) - 1)[features[kept]], values[kept]
+    fold, earlier, links, threshold = np.arange(n) % folds, np.empty((n, 0)), [], 0.5
+    for target in targets.values():
         target = target.astype(float)
         links.append(_fit(rows, features, values, earlier, target))
         links[-1].words = np.pad(links[-1].words, (0, int(used.sum()) - len(links[-1].words)))
-        if k + 1 < len(targets):
-            unseen = np.zeros(n)
-            for out in range(folds):
-                inside = fold != out
-                number, mine = np.cumsum(inside) - 1, inside[rows]
-                part = _fit(number[rows[mine]], features[mine], values[mine], earlier[inside], target[inside])
-                part.words = np.pad(part.words, (0, int(used.sum()) - len(part.words)))
-                unseen[~inside] = _score(part, n, rows, features, values, earlier)[~inside]
-            earlier = np.column_stack([earlier, unseen])
-    return Chain(list(targets), links, used)
+        unseen = np.zeros(n)
+        for out in range(folds):
+            inside = fold != out
+            number, mine = np.cumsum(inside) - 1, inside[rows]
+            part = _fit(number[rows[mine]], features[mine], values[mine], earlier[inside], target[inside])
+            part.words = np.pad(part.words, (0, int(used.sum()) - len(part.words)))
+            unseen[~inside] = _score(part, n, rows, features, values, earlier)[~inside]
+        earlier = np.column_stack([earlier, unseen])
+        threshold = best_threshold(unseen, target)
+    return Chain(list(targets), links, used, threshold)
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | None = None, id_column: str = "doc_id",
@@ -140,17 +164,22 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | None
     schema = f"id string, {', '.join(f'{c} boolean' for c in names)}, features array<int>, values array<float>"
     sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
     rows = sample.select("id", *names, "text").mapInArrow(read, schema).toArrow().sort_by("id")
-    found = [(np.asarray(f.values, np.int64), np.asarray(v.values, float)) for f, v in zip(rows["features"], rows["values"], strict=True)]
-    return fit_chain(found, {c: rows[n].to_numpy().astype(bool) for c, n in zip(categories, names, strict=True)})
+    targets = {c: rows[n].to_numpy().astype(bool) for c, n in zip(categories, names, strict=True)}
+    lengths, flat = (np.concatenate([np.empty(0, t), *(v.to_numpy(zero_copy_only=False) for v in chunks)]).astype(t) for t, chunks in (
+        (np.int64, [c.value_lengths() for c in rows["features"].chunks]), (np.int32, [c.flatten() for c in rows["features"].chunks])))
+    values = np.concatenate([np.empty(0, np.float32), *(c.flatten().to_numpy() for c in rows["values"].chunks)])
+    del rows
+    return fit_chain(lengths, flat, values, targets)
 
 
-def score(docs: DataFrame, chain: Chain, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
+def score(docs: DataFrame, chain: Chain, text_column: str = "text", threshold: float | None = None) -> DataFrame:
     """Add ``toxicity``, the probability of each category, and ``toxic``, whether the last one reaches the threshold.
 
-    Both replace columns of these names. A text that is null or has no letters is not toxic;
+    The threshold is the chain's own unless one is given. Both replace columns of these names. A text that is null or has no letters is not toxic;
     its probabilities are 0. Whole texts are read, where they are.
     """
     n_links = len(chain.links)
+    threshold = chain.threshold if threshold is None else threshold
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.cumsum(chain.used) - 1
