@@ -191,27 +191,62 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """The full sets of the wanted classes: node, size, members."""
+    """The full sets of the wanted classes: node, size, members, parity."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, found = [], [], []
+            nodes, sizes, found, parity = [], [], [], []
             for node, key, members in zip(batch.column("node").to_pylist(), batch.column("set_key").to_pylist(),
                                           shingle_sets(batch.column("text"), shingle), strict=True):
                 if hashlib.blake2b(members.tobytes(), digest_size=16).digest() == key:
                     nodes.append(node)
                     sizes.append(len(members))
                     found.append(members.view(np.int64))
+                    parity.append(parities(members))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                ["node", "size", "members"])
+                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64())), pa.array(parity, pa.binary())],
+                ["node", "size", "members", "parity"])
 
     texts = docs.join(wanted.withColumnRenamed("class_id", "id"), "id").select("node", "set_key", "text")
-    return cut_lineage(texts.mapInArrow(read, "node long, size long, members array<long>"))
+    return cut_lineage(texts.mapInArrow(read, "node long, size long, members array<long>, parity binary"))
+
+
+def parities(members: np.ndarray) -> bytes:
+    """A bit for each part of the hash space, set if the set has an odd number of members there.
+
+    Two sets differ in at least as many members as their parities differ in bits.
+    """
+    parts = 1 << max(6, int(2 * len(members)).bit_length())
+    counts = np.bincount((members & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """The number of bits in which two parities differ, at the resolution of the shorter one."""
+    if len(a) > len(b):
+        a, b = b, a
+    x, y, parts = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(b)
+    while parts > 8 * len(a):
+        parts //= 2
+        y = (y >> parts) ^ (y & (1 << parts) - 1)
+    return (x ^ y).bit_count()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("members").alias(f"set_{name}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
+    """The pairs of nodes whose full sets are similar enough.
+
+    The parities, a small part of the sets' size, refute nearly all other pairs, so that
+    full sets are only sent for pairs that are similar or nearly so.
+    """
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            apart = np.fromiter(map(least_difference, batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist()), np.int64, len(size))
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * size))
+
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col(column).alias(f"{column}_{name}"))
+
+    near = pairs.join(side("b", "parity"), "b").join(side("a", "parity"), "a").mapInArrow(possible, "a long, b long")
+    both = F.size(F.array_intersect("members_a", "members_b"))
+    return (near.join(side("b", "members"), "b").join(side("a", "members"), "a")
             .where((100 + percent) * both >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
