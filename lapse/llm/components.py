@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapse.session import cut_lineage
 
+SMALL_ROWS = 1 << 17
+"""Tables of a few numbers a row count as small up to this size: a few megabytes."""
+
+
+def settled(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Cut the lineage; also returns the number of ``rows`` and other aggregates, taken on the way."""
+    seen = Observation()
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in measures.items()])
+    done = cut_lineage(counted)
+    return fewer(done, seen.get["rows"]), seen.get
+
+
+def fewer(df: DataFrame, rows: int) -> DataFrame:
+    """The table in one partition if it is small, so that steps over it start no tasks and files for nothing."""
+    return df.coalesce(1) if rows <= SMALL_ROWS else df
+
 
 def components(links: DataFrame) -> DataFrame:
     """The least node reachable from each linked node.
@@ -16,23 +32,20 @@ def components(links: DataFrame) -> DataFrame:
     link, roots included. Each step combines a node's neighbours before the shuffle,
     so a node with very many links does not gather them in one task.
     """
-    stars = cut_lineage(links.toDF("a", "b").where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    pair = F.xxhash64("a", "b").cast("decimal(20,0)")
+    digest = {"low": F.sum(pair), "mixed": F.sum(pair % 1000003 * (pair % 999983))}
+    stars, state = settled(links.toDF("a", "b").where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), **digest)
     seen = None
-    while (state := _digest(stars)) != seen:
-        seen = state
-        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                                              F.col("m").alias("b")).distinct()
-        stars = cut_lineage(small)
+    while state != seen:
+        seen, rows = state, state["rows"]
+        both = fewer(stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b"))), rows)
+        least = fewer(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), rows)
+        large = fewer(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")), rows)
+        large = fewer(large.distinct(), rows)
+        least = fewer(large.groupBy("a").agg(F.min("b").alias("m")), rows)
+        small = fewer(large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                                    F.col("m").alias("b")), rows)
+        stars, state = settled(fewer(small.distinct(), rows), **digest)
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         stars.select("b", "b").distinct())
-
-
-def _digest(links: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    pair = F.xxhash64("a", "b").cast("decimal(20,0)")
-    return tuple(links.agg(F.count("*"), F.sum(pair), F.sum(pair % 1000003 * (pair % 999983))).first())

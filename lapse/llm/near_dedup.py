@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.components import components
+from lapse.llm.components import SMALL_ROWS, components, fewer, settled
 from lapse.llm.words import LOWER_VALUES, spans, text_blocks, window_hashes, word_hashes
 from lapse.session import cut_lineage
 
@@ -108,17 +108,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("node", F.monotonically_increasing_id()))
     entries = classes.select(F.explode("bands").alias("bucket"), "node", "size", F.floor(F.col("size") * 100 / percent).alias("reach"))
     stars = docs.sparkSession.createDataFrame([], "node long, root long")
-    unsettled = _unsettled(entries, stars)
+    unsettled, _ = _unsettled(entries, stars)
     wanted = unsettled.select("node").distinct().join(classes.select("node", "class_id", "set_key"), "node")
     sets = _full_sets(docs, wanted, shingle)
-    unsettled, stars = _compare_with_centres(unsettled, stars, sets, percent, "node", F.lit(0))
-    sets = cut_lineage(sets.join(unsettled.select("node").distinct(), "node", "left_semi"))
-    unsettled = _unsettled(_rare_shingles(sets, percent), stars)
+    unsettled, rows, stars = _compare_with_centres(unsettled, stars, sets, percent, "node", F.lit(0))
+    sets = cut_lineage(_only(sets, unsettled.select("node"), rows))
+    unsettled, rows = _unsettled(_rare_shingles(sets, percent), stars)
     turn = 0
-    while unsettled.limit(1).count():
+    while rows:
         turn += 1
         slot = F.pmod(F.xxhash64("root", F.lit(turn)), F.lit(CENTRES))
-        unsettled, stars = _compare_with_centres(unsettled, stars, sets, percent, "size", slot)
+        unsettled, rows, stars = _compare_with_centres(unsettled, stars, sets, percent, "size", slot)
 
     grouped = classes.select("set_key", "class_id", "node").join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("class_id").alias("component_id"))
@@ -129,28 +129,38 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def _unsettled(entries: DataFrame, stars: DataFrame) -> DataFrame:
-    """The entries, with their roots, of buckets that hold several components within reach of each other."""
+def _unsettled(entries: DataFrame, stars: DataFrame) -> tuple[DataFrame, int]:
+    """The entries, with their roots, of buckets that hold several components within reach of each other; and their number."""
     rooted = entries.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
     spread = [F.min("size").alias("least"), F.min("root").alias("lo"), F.max("root").alias("hi")]
     several = rooted.groupBy("bucket").agg(*spread).where("lo < hi").select("bucket", "least")
-    near = cut_lineage(rooted.join(several, "bucket").where("reach >= least").select(rooted.columns))
+    near, seen = settled(rooted.join(several, "bucket").where("reach >= least").select(rooted.columns))
     several = near.groupBy("bucket").agg(*spread).where("lo < hi").select("bucket")
-    return cut_lineage(near.join(several, "bucket"))
+    left, seen = settled(fewer(near.join(several, "bucket"), seen["rows"]))
+    return left, seen["rows"]
 
 
 def _compare_with_centres(unsettled: DataFrame, stars: DataFrame, sets: DataFrame, percent: int,
-                          order: str, slot: Column) -> tuple[DataFrame, DataFrame]:
-    """Link each bucket's first member by ``order`` in every slot to all its others; returns what stays unsettled, and the components."""
+                          order: str, slot: Column) -> tuple[DataFrame, int, DataFrame]:
+    """Link each bucket's first member by ``order`` in every slot to all its others.
+
+    Returns what stays unsettled, its number of rows, and the components.
+    """
     centre = F.min_by(F.struct("node", "root", "size", "reach"), F.struct(order, "node")).alias("centre")
-    chosen = cut_lineage(unsettled.withColumn("slot", slot).groupBy("bucket", "slot").agg(centre).select("bucket", "centre"))
+    chosen, _ = settled(unsettled.withColumn("slot", slot).groupBy("bucket", "slot").agg(centre).select("bucket", "centre"))
     pairs = (unsettled.join(chosen, "bucket").where("centre.root <> root and reach >= centre.size and centre.reach >= size")
              .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
-    links = cut_lineage(_similar(pairs, sets, percent))
-    if links.limit(1).count():
-        stars = cut_lineage(components(links.union(stars)))
+    links, seen = settled(_similar(pairs, sets, percent))
+    if seen["rows"]:
+        stars, _ = settled(components(links.union(stars)))
     rest = unsettled.drop("root").join(chosen.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
-    return _unsettled(rest, stars), stars
+    return *_unsettled(rest, stars), stars
+
+
+def _only(sets: DataFrame, nodes: DataFrame, rows: int) -> DataFrame:
+    """The sets of some nodes; few nodes, by their number of ``rows``, are sent to the sets, which then stay where they are."""
+    nodes = nodes.distinct()
+    return sets.join(F.broadcast(nodes) if rows <= 2 * SMALL_ROWS else nodes, "node", "left_semi")
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -243,10 +253,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             apart = np.fromiter(map(least_difference, batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist()), np.int64, len(size))
             yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * size))
 
-    def side(name: str, column: str) -> DataFrame:
+    def side(sets: DataFrame, name: str, column: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col(column).alias(f"{column}_{name}"))
 
-    near = pairs.join(side("b", "parity"), "b").join(side("a", "parity"), "a").mapInArrow(possible, "a long, b long")
+    near, seen = settled(pairs.join(side(sets, "b", "parity"), "b").join(side(sets, "a", "parity"), "a").mapInArrow(possible, "a long, b long"))
+    compared = _only(sets, near.select(F.explode(F.array("a", "b")).alias("node")), 2 * seen["rows"])
     both = F.size(F.array_intersect("members_a", "members_b"))
-    return (near.join(side("b", "members"), "b").join(side("a", "members"), "a")
+    return (near.join(side(compared, "b", "members"), "b").join(side(compared, "a", "members"), "a")
             .where((100 + percent) * both >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
