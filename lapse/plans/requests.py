@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from lapse.operators import requests as RO
 from lapse.operators import trees as TR
+from lapse.operators.drift import feature_drift
+from lapse.plans.features import stored_full_features
 from lapse.plans.scoring import stored_model
 from lapse.session import join_path, new_run_path, work_path
 from lapse.sources.prediction_log import append_predictions
@@ -52,6 +54,12 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return RO.align_features(_valid(spark, data_dir, None), names)
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the values in valid requests differ from the feature table, for each model feature."""
+    names = TR.load_feature_list(read_table(spark, data_dir, "model_features"))
+    return feature_drift(_valid(spark, data_dir, None), stored_full_features(spark, data_dir), names)
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score valid single requests once each and append them to the prediction log."""
     model = stored_model(spark, data_dir)
