@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapse.functions.dates import CUTOFF_DATE
+from lapse.operators import memberships as MS
 from lapse.operators import transactions as TX
 from lapse.operators import usage as U
 from lapse.sources.tables import read_table
@@ -43,6 +45,17 @@ def transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return TX.transaction_rollup(TX.dedup_transactions(TX.valid_transactions(_trans(spark, data_dir))))
 
 
+def membership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each subscriber joined, left and came back, up to the cutoff."""
+    carry = ("membership_expire_date", "is_cancel", "is_auto_renew", "actual_amount_paid")
+    return MS.membership_periods(TX.dedup_transactions(TX.valid_transactions(_trans(spark, data_dir)), carry=carry), CUTOFF_DATE)
+
+
+def membership_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long memberships last, with and without auto-renewal."""
+    return MS.survival_curve(membership_periods(spark, data_dir), CUTOFF_DATE)
+
+
 def transaction_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discount amount and flag of every payment row."""
     return TX.transaction_discounts(_trans(spark, data_dir))
