@@ -49,3 +49,19 @@ def components(links: DataFrame) -> DataFrame:
         stars, state = settled(fewer(small.distinct(), rows), **digest)
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         stars.select("b", "b").distinct())
+
+
+def joined_stars(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links, from those found before.
+
+    Only the roots that the new links connect take part in the search, so that settled
+    members are not gone through again; each then follows its root. ``stars`` is a
+    result of :func:`components` or an empty table of its columns.
+    """
+    between = links.toDF("a", "b")
+    for end in ("a", "b"):
+        known = stars.select(F.col("node").alias(end), F.col("root").alias("known"))
+        between = between.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    moved = components(between.select("a", "b"))
+    followed = stars.join(moved.toDF("root", "now"), "root", "left").select("node", F.coalesce("now", "root").alias("root"))
+    return followed.union(moved).distinct()

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.components import SMALL_ROWS, components, fewer, settled
+from lapse.llm.components import SMALL_ROWS, fewer, joined_stars, settled
 from lapse.llm.words import LOWER_VALUES, spans, text_blocks, window_hashes, word_hashes
 from lapse.session import cut_lineage
 
@@ -152,7 +152,7 @@ def _compare_with_centres(unsettled: DataFrame, stars: DataFrame, sets: DataFram
              .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
     links, seen = settled(_similar(pairs, sets, percent))
     if seen["rows"]:
-        stars, _ = settled(components(links.union(stars)))
+        stars, _ = settled(joined_stars(stars, links))
     rest = unsettled.drop("root").join(chosen.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
     return *_unsettled(rest, stars), stars
 

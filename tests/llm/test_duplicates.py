@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lapse.llm.components import components
+from lapse.llm.components import components, joined_stars
 from lapse.llm.exact_dedup import exact_duplicates
 from lapse.llm.near_dedup import near_duplicates
 from lapse.llm.substring_dedup import kept_words, mark_repeats, remove_repeats
+from lapse.session import cut_lineage
 
 SCHEMA = "doc_id long, text string, id string"
 
@@ -103,3 +104,14 @@ def test_remove_repeats_keeps_other_texts(spark):
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (31, 30), (40, 40)], "x long, y long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(30, 30), (31, 30)}
+
+
+def test_components_grow_with_later_links(spark):
+    """Links that arrive in batches give the same components as all links at once."""
+    rng = random.Random(5)
+    links = [(rng.randrange(120), rng.randrange(120)) for _ in range(90)]
+    stars = spark.createDataFrame([], "node long, root long")
+    for k in range(0, 90, 30):
+        stars = cut_lineage(joined_stars(stars, spark.createDataFrame(links[k:k + 30], "a long, b long")))
+    whole = components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, stars.collect())) == sorted(map(tuple, whole.collect()))
