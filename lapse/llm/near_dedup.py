@@ -31,6 +31,8 @@ BINS, ROWS = 128, 4
 """128 bins in 32 bands of 4: a pair of similarity 0.75 misses every bucket once in 200,000 times."""
 CENTRES = 64
 """Stars formed at once in an unsettled bucket; members of one component share a slot, so that small ones get their turn."""
+SKETCH_WORDS = 4
+"""Length of the parities that travel with a bucket's members, in words of 64 bits."""
 RARITY_SLOTS = 1 << 20
 """Size of the table that tells rare shingles from common ones."""
 _SLOT_SHIFT = 20
@@ -111,9 +113,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     unsettled, _ = _unsettled(entries, stars)
     wanted = unsettled.select("node").distinct().join(classes.select("node", "class_id", "set_key"), "node")
     sets = _full_sets(docs, wanted, shingle)
-    unsettled, rows, stars = _compare_with_centres(unsettled, stars, sets, percent, "node", F.lit(0))
+    unsettled, rows, stars = _compare_with_centres(unsettled.join(sets.select("node", "sketch"), "node"), stars, sets, percent, "node", F.lit(0))
     sets = cut_lineage(_only(sets, unsettled.select("node"), rows))
     unsettled, rows = _unsettled(_rare_shingles(sets, percent), stars)
+    unsettled = cut_lineage(fewer(unsettled.join(sets.select("node", "sketch"), "node"), rows))
     turn = 0
     while rows:
         turn += 1
@@ -144,11 +147,15 @@ def _compare_with_centres(unsettled: DataFrame, stars: DataFrame, sets: DataFram
                           order: str, slot: Column) -> tuple[DataFrame, int, DataFrame]:
     """Link each bucket's first member by ``order`` in every slot to all its others.
 
+    The sketches, parities of 256 parts, rule out most dissimilar pairs of short and middling
+    texts inside the bucket, before a pair is made.
     Returns what stays unsettled, its number of rows, and the components.
     """
-    centre = F.min_by(F.struct("node", "root", "size", "reach"), F.struct(order, "node")).alias("centre")
+    centre = F.min_by(F.struct("node", "root", "size", "reach", "sketch"), F.struct(order, "node")).alias("centre")
     chosen, _ = settled(unsettled.withColumn("slot", slot).groupBy("bucket", "slot").agg(centre).select("bucket", "centre"))
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("centre.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     pairs = (unsettled.join(chosen, "bucket").where("centre.root <> root and reach >= centre.size and centre.reach >= size")
+             .where((100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("centre.size")))
              .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
     links, seen = settled(_similar(pairs, sets, percent))
     if seen["rows"]:
@@ -201,10 +208,10 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """The full sets of the wanted classes: node, size, members, parity."""
+    """The full sets of the wanted classes: node, size, members, parity, sketch."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, found, parity = [], [], [], []
+            nodes, sizes, found, parity, sketch = [], [], [], [], []
             for node, key, members in zip(batch.column("node").to_pylist(), batch.column("set_key").to_pylist(),
                                           shingle_sets(batch.column("text"), shingle), strict=True):
                 if hashlib.blake2b(members.tobytes(), digest_size=16).digest() == key:
@@ -212,12 +219,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
                     sizes.append(len(members))
                     found.append(members.view(np.int64))
                     parity.append(parities(members))
+                    sketch.append(np.frombuffer(odd_parts(members, 64 * SKETCH_WORDS), np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64())), pa.array(parity, pa.binary())],
-                ["node", "size", "members", "parity"])
+                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64())), pa.array(parity, pa.binary()),
+                 pa.array(sketch, pa.list_(pa.int64()))],
+                ["node", "size", "members", "parity", "sketch"])
 
     texts = docs.join(wanted.withColumnRenamed("class_id", "id"), "id").select("node", "set_key", "text")
-    return cut_lineage(texts.mapInArrow(read, "node long, size long, members array<long>, parity binary"))
+    return cut_lineage(texts.mapInArrow(read, "node long, size long, members array<long>, parity binary, sketch array<long>"))
 
 
 def parities(members: np.ndarray) -> bytes:
@@ -225,7 +234,11 @@ def parities(members: np.ndarray) -> bytes:
 
     Two sets differ in at least as many members as their parities differ in bits.
     """
-    parts = 1 << max(6, int(2 * len(members)).bit_length())
+    return odd_parts(members, 1 << max(6, int(2 * len(members)).bit_length()))
+
+
+def odd_parts(members: np.ndarray, parts: int) -> bytes:
+    """The parities at a given number of parts, a power of two."""
     counts = np.bincount((members & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
     return np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
 
