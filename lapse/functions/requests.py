@@ -90,6 +90,25 @@ def parsed_request_columns(body: Column, endpoint: Column) -> dict[str, Column]:
     return {"features": features, "top_n": top_n.cast("int"), "reject_reason": reason}
 
 
+def whole_json(text: Column) -> Column:
+    """The text's JSON value; NULL if the text is malformed or goes on after one value.
+
+    The parser stops after the first value. So the text is read as the first item of a list whose
+    second is its hash: if that hash is not the second item, the text held something else.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def features_from_json(text: Column) -> Column:
+    """The feature map in a JSON text of its own, as the log keeps it; NULL unless it is an object of valid values."""
+    v = whole_json(text)
+    fmap = F.try_variant_get(v, "$", "map<string,variant>")
+    ok = _type(v).startswith("OBJECT<") & F.forall(F.map_values(fmap), value_is_valid)
+    return F.when(ok, F.transform_values(fmap, lambda k, x: value_as_double(x)))
+
+
 def aligned_value(features: Column, name: str) -> Column:
     """The request's value under exactly ``name``, or 0 when absent."""
     return F.coalesce(F.try_element_at(features, F.lit(name)), F.lit(0.0))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapse.functions import requests as RQ
 from lapse.operators import requests as RO
 from lapse.operators import trees as TR
 from lapse.plans.scoring import scored_features, stored_model
-from lapse.session import join_path, work_path
+from lapse.session import join_path, new_run_path, work_path
 from lapse.sources import prediction_log as PL
 from lapse.sources.registry import input_key
 from lapse.sources.tables import RAW_TABLES, read_table
@@ -54,3 +55,27 @@ def prediction_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy(day.alias("log_date"), "model_version").agg(
         F.count("*").alias("predictions"), F.avg("probability").alias("mean_probability"),
         F.avg(F.when(F.col("prediction") == 1, 1.0).otherwise(0.0)).alias("predicted_churn_share"))
+
+
+def replay(spark: SparkSession, log: DataFrame, model: TR.TreeModel, path: str) -> DataFrame:
+    """Per model version of the log: what ``model`` says about the requests logged under it.
+
+    Rows without features, such as batch rows, are left out. Each text is read once, into a table
+    under ``path``; rows whose features are not a JSON object of valid values go to its ``quarantine``.
+    """
+    RQ.allow_duplicate_keys(spark)
+    read = log.where("features is not null").withColumn("text", F.col("features")).withColumn("features", RQ.features_from_json(F.col("text")))
+    read.write.parquet(join_path(path, "read"))
+    stored = spark.read.parquet(join_path(path, "read"))
+    stored.where("features is null").drop("features").withColumnRenamed("text", "features").write.parquet(join_path(path, "quarantine"))
+    scored = RO.score_valid(stored.where("features is not null"), model, keep=("model_version", "probability", "prediction"))
+    return scored.groupBy("model_version").agg(
+        F.count("*").alias("requests"), F.avg("probability").alias("mean_logged_probability"),
+        F.avg("churn_probability").alias("mean_replayed_probability"),
+        F.count_if(F.expr("prediction = 0 and churn_prediction = 1")).alias("turned_to_churn"),
+        F.count_if(F.expr("prediction = 1 and churn_prediction = 0")).alias("turned_to_stay"))
+
+
+def replay_logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all logged requests again with the stored model, to see which decisions it would change."""
+    return replay(spark, read_table(spark, data_dir, "prediction_log"), stored_model(spark, data_dir), new_run_path(spark, "replay"))

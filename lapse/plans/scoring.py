@@ -15,10 +15,11 @@ from lapse.operators import metrics as MX
 from lapse.operators import shap as SH
 from lapse.operators import trees as TR
 from lapse.operators.members import UNKNOWN
-from lapse.plans.features import stored_full_features
+from lapse.operators.snapshots import agreed_profiles
+from lapse.plans.features import assemble_features, stored_full_features
 from lapse.session import join_path, new_run_path, work_path
 from lapse.sources.prediction_log import LOG_COLUMNS, append_predictions
-from lapse.sources.tables import read_table
+from lapse.sources.tables import read_raw_tables, read_table
 
 SCORE_SCHEMA = "msno STRING, churn_probability DOUBLE, churn_prediction INT"
 
@@ -48,6 +49,30 @@ def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_scores_csv(spark, scored, join_path(new_run_path(spark, "scores"), "predictions.csv"))
 
 
+def score_unlabelled(tables: dict[str, DataFrame], model: TR.TreeModel) -> tuple[DataFrame, DataFrame]:
+    """Scores of the subscribers without a label, and the profiles that contradict each other.
+
+    Features are those of the full build, with these subscribers in place of the labelled ones. Equal
+    profile rows count once; a subscriber whose rows differ is not scored.
+    """
+    members = tables["members"].join(tables["churn_labels"].select("msno"), "msno", "left_anti")
+    profiles = agreed_profiles(members)
+    spine = profiles.select("msno", F.lit(None).cast("int").alias("is_churn"))
+    features = assemble_features(spine, profiles, tables["transactions"], tables["user_logs"])
+    return TR.score(features, model, keep=("msno",)), members.join(spine, "msno", "left_anti")
+
+
+def score_unlabelled_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score those whose outcome is not known yet, whom a campaign can still reach; writes a CSV.
+
+    Contradicting profiles are set aside in a table beside it.
+    """
+    run = new_run_path(spark, "unlabelled-scores")
+    scored, contradicting = score_unlabelled(read_raw_tables(spark, data_dir), stored_model(spark, data_dir))
+    contradicting.write.parquet(join_path(run, "contradicting-profiles"))
+    return write_scores_csv(spark, scored, join_path(run, "predictions.csv"))
+
+
 def _eval_input(spark, data_dir, extra=()):
     s = scored_features(spark, data_dir, extra=("is_churn", *extra))
     return s.select("msno", *extra, F.col("churn_probability").alias("p"),
