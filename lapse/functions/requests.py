@@ -1,6 +1,6 @@
 """Checks and conversions of raw JSON scoring requests, as column expressions.
 
-A body is parsed once with ``try_parse_json`` into a VARIANT; its shape is
+A body is parsed with ``try_parse_json`` into a VARIANT; its shape is
 read with ``schema_of_variant`` and each feature value is checked and
 converted inside the row with higher-order functions. Nothing leaves the
 JVM and no row is exploded.
@@ -69,7 +69,7 @@ def value_as_double(x: Column) -> Column:
 
 def parsed_request_columns(body: Column, endpoint: Column) -> dict[str, Column]:
     """features (map<string,double>), top_n (int) and reject_reason for one body."""
-    v = F.try_parse_json(body)
+    v = whole_json(body)
     is_object = _type(v).startswith("OBJECT<")
     feats = F.try_variant_get(v, "$.features", "variant")
     fmap = F.try_variant_get(v, "$.features", "map<string,variant>")

@@ -128,3 +128,12 @@ def test_empty_map_is_scored_and_logged_as_null(spark, sf0001):
     assert set(got) == {1, 2}
     assert got[1].features_json is None and 0.0 < got[1].churn_probability < 1.0
     assert json.loads(got[2].features_json) == {"bd": 30.0}
+
+
+def test_text_after_the_body_is_malformed(spark):
+    """The bodies, some deliberately broken, are made up for the test."""
+    bodies = ['{"features": {}}', ' {"features": {}}\n', '{"features": {}} {}', '{"features": {}}, 1', '{"features": {}}] x', '{"features": {}} x']
+    rows = [(str(i), None, "single", b) for i, b in enumerate(bodies)]
+    checked = RO.validate_requests(spark, spark.createDataFrame(rows, "request_id string, received_at timestamp, endpoint string, body string"))
+    assert {r.request_id: r.reject_reason for r in checked.collect()} == {
+        "0": None, "1": None, **{str(i): "malformed_json" for i in range(2, 6)}}
