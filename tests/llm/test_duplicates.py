@@ -106,6 +106,18 @@ def test_components_of_a_chain(spark):
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(30, 30), (31, 30)}
 
 
+def test_components_of_small_tables_take_few_jobs(spark, monkeypatch):
+    """A long chain needs no more jobs than a short one, and the steps for large tables give the same result."""
+    links = cut_lineage(spark.createDataFrame([(i, i + 1) for i in range(60)] + [(90, 70), (80, 90)], "x long, y long"))
+    spark.sparkContext.setJobGroup("components", "")
+    found = sorted(map(tuple, components(links).collect()))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("components"))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs <= 5
+    monkeypatch.setattr("lapse.llm.components.SMALL_ROWS", -1)
+    assert found == sorted(map(tuple, components(links).collect())) == [(i, 0) for i in range(61)] + [(70, 70), (80, 70), (90, 70)]
+
+
 def test_components_grow_with_later_links(spark):
     """Links that arrive in batches give the same components as all links at once."""
     rng = random.Random(5)
