@@ -1,115 +1,60 @@
 """Per-subscriber payment state kept up to date as payment rows stream in.
 
-``applyInPandasWithState`` keyed by ``msno`` holds, for each subscriber, the
-kept payment of every transaction day (the valid row with the highest
-``line_no`` seen so far). A later-arriving row replaces its day's kept row
-only if its ``line_no`` is higher, and may become the latest payment. After
-each micro-batch the touched subscribers' latest state and history rollup
-are recomputed from their kept days and written as that epoch's changelog
-partition.
-
-The state of one subscriber holds at most one entry per calendar day of
-payments, so it stays small however many rows the subscriber sends; a
-micro-batch bounds how many new rows one call sees.
+Each micro-batch first logs its kept payments, the valid row with the highest
+``line_no`` of each subscriber and day. A later-arriving row thus replaces its day's
+kept row only if its ``line_no`` is higher, and may become the latest payment. Then the
+latest state and history rollup of the touched subscribers are recomputed from all
+their kept days and written as that epoch's changelog partition.
+
+Both steps are joins and aggregations of whole batches, so their cost follows the
+number of payments, without a Python call for each subscriber. A batch that is
+run again after a failure replaces its own partitions.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lapse.functions.dates import CUTOFF_DATE
 from lapse.operators import transactions as TX
 from lapse.session import join_path
 from lapse.sources.tables import SCHEMAS
 from lapse.streaming import changelog
-from lapse.streaming.requests import use_rocksdb_state
-
-FIELDS = ("line_no", "is_auto_renew", "is_cancel", "payment_plan_days", "plan_list_price",
-          "actual_amount_paid")
-STATE_SCHEMA = ("days ARRAY<INT>, line_no ARRAY<BIGINT>, is_auto_renew ARRAY<INT>, is_cancel ARRAY<INT>, "
-                "payment_plan_days ARRAY<INT>, plan_list_price ARRAY<INT>, actual_amount_paid ARRAY<INT>")
-OUTPUT_SCHEMA = ("msno STRING, last_is_auto_renew INT, last_is_cancel INT, last_payment_plan_days INT, "
-                 "last_actual_amount_paid INT, last_has_discount INT, cancel_count BIGINT, "
-                 "avg_auto_renew_rate DOUBLE, avg_paid DOUBLE, total_paid BIGINT, trans_count BIGINT, "
-                 "trans_tenure_days INT")
-OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-EPOCH_DAY = dt.date(1970, 1, 1)
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else int(v)
-
-
-def merge_days(kept: dict, rows: pd.DataFrame) -> dict:
-    """Keep, per day, the row with the highest line_no."""
-    for r in rows.itertuples(index=False):
-        day = int(r.day)
-        cand = tuple(_none(getattr(r, f)) for f in FIELDS)
-        if day not in kept or cand[0] > kept[day][0]:
-            kept[day] = cand
-    return kept
 
+DAYS_SCHEMA = ("msno STRING, transaction_date DATE, line_no BIGINT, payment_plan_days INT, plan_list_price INT, "
+               "actual_amount_paid INT, is_auto_renew INT, is_cancel INT, epoch BIGINT")
+OUTPUT_COLUMNS = ["msno", "last_is_auto_renew", "last_is_cancel", "last_payment_plan_days", "last_actual_amount_paid",
+                  "last_has_discount", "cancel_count", "avg_auto_renew_rate", "avg_paid", "total_paid", "trans_count",
+                  "trans_tenure_days"]
 
-def summarize(msno: str, kept: dict, cutoff_day: int) -> dict:
-    """The transaction-feature row of one subscriber from its kept days."""
-    days = sorted(kept)
-    last = kept[days[-1]]
-    paid = [kept[d][5] for d in days if kept[d][5] is not None]
-    price, last_paid = last[4], last[5]
-    return {
-        "msno": msno,
-        "last_is_auto_renew": last[1], "last_is_cancel": last[2], "last_payment_plan_days": last[3],
-        "last_actual_amount_paid": last_paid,
-        "last_has_discount": 1 if (price is not None and last_paid is not None and price - last_paid > 0) else 0,
-        "cancel_count": sum(kept[d][2] or 0 for d in days),
-        "avg_auto_renew_rate": (float(sum(kept[d][1] for d in days if kept[d][1] is not None))
-                                / max(1, sum(1 for d in days if kept[d][1] is not None)))
-        if any(kept[d][1] is not None for d in days) else None,
-        "avg_paid": float(sum(paid)) / len(paid) if paid else None,
-        "total_paid": sum(paid),
-        "trans_count": len(days),
-        "trans_tenure_days": cutoff_day - days[0],
-    }
 
+def _upsert(out_dir: str, cutoff: str) -> Callable[[DataFrame, int], None]:
+    days = join_path(out_dir, "days")
 
-def _update(cutoff_day: int):
-    def update(key, batches, state):
-        (msno,) = key
-        kept = {}
-        if state.exists:
-            s = state.get
-            for i, day in enumerate(s[0]):
-                kept[int(day)] = tuple(None if s[j + 1][i] is None else int(s[j + 1][i]) for j in range(len(FIELDS)))
-        for rows in batches:
-            kept = merge_days(kept, rows)
-        days = sorted(kept)
-        state.update(tuple([days] + [[kept[d][j] for d in days] for j in range(len(FIELDS))]))
-        yield pd.DataFrame([summarize(msno, kept, cutoff_day)], columns=OUTPUT_COLUMNS)
-    return update
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        changelog.write_epoch(TX.dedup_transactions(batch, carry=TX.FEATURE_FIELDS), epoch_id, days)
+        log = batch.sparkSession.read.schema(DAYS_SCHEMA).parquet(days)
+        touched = log.where(F.col(changelog.EPOCH) == epoch_id).select(F.col("msno").alias("touched")).distinct()
+        known = log.join(touched, F.col("msno").eqNullSafe(F.col("touched")), "left_semi")
+        state = TX.kept_features(TX.dedup_transactions(known, carry=TX.FEATURE_FIELDS), cutoff)
+        changelog.write_epoch(state.select(OUTPUT_COLUMNS), epoch_id, join_path(out_dir, "state"))
+    return sink
 
 
 def start_transaction_state(spark: SparkSession, source_dir: str, out_dir: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             processing_time: str | None = None, cutoff: str = CUTOFF_DATE) -> StreamingQuery:
-    use_rocksdb_state(spark)
     reader = spark.readStream.schema(SCHEMAS["transactions"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     valid = TX.valid_transactions(reader.parquet(source_dir))
-    rows = valid.select("msno", F.datediff(F.col("transaction_date"), F.lit("1970-01-01").cast("date")).alias("day"),
-                        *FIELDS)
-    cutoff_day = (dt.date.fromisoformat(cutoff) - EPOCH_DAY).days
-    state = rows.groupBy("msno").applyInPandasWithState(
-        _update(cutoff_day), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    w = (state.writeStream.outputMode("update")
+    w = (valid.writeStream
          .option("checkpointLocation", join_path(out_dir, "_checkpoints", "state"))
-         .foreachBatch(changelog.foreach_epoch(join_path(out_dir, "state"))))
+         .foreachBatch(_upsert(out_dir, cutoff)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 second")
     return w.start()
 

@@ -79,6 +79,15 @@ def test_transaction_state_stream(spark, sf0001, dirs):
     same_rows(ST.read_state(spark, out), TX.transaction_features(read_table(spark, sf0001, "transactions")))
 
 
+def test_payment_stream_plans_no_python_per_subscriber(spark, sf0001, dirs):
+    """Batches are joined and aggregated as a whole: no operator keeps state or calls Python by subscriber."""
+    src, out = dirs
+    feed(src, parts(read_table(spark, sf0001, "transactions"), 1))
+    query = ST.start_transaction_state(spark, src, out)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows > 0 and not query.lastProgress.stateOperators
+
+
 def test_feature_upsert_is_idempotent(spark, sf0001, tmp_path):
     store = str(tmp_path / "store")
     split = {t: parts(read_table(spark, sf0001, t), 3) for t in RAW_TABLES}
