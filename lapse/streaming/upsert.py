@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.plans.features import assemble_features, check_unique_keys
-from lapse.session import join_path
+from lapse.session import cut_lineage, join_path
 from lapse.sources.feature_store import FEATURE_SCHEMA
 from lapse.sources.registry import path_exists
 from lapse.sources.tables import RAW_TABLES, SCHEMAS
@@ -75,7 +75,7 @@ def apply_increment(spark: SparkSession, store: str, number: int, tables: dict[s
     for name in RAW_TABLES:
         ids = tables[name].select("msno").where(F.col("msno").isNotNull())
         touched = ids if touched is None else touched.unionByName(ids)
-    touched = touched.distinct()
+    touched = cut_lineage(touched.distinct())     # several joins read it; the tables are gone through once
     raw = {n: _raw(spark, store, n).join(touched, "msno", "left_semi") for n in RAW_TABLES}
     check_unique_keys(raw["churn_labels"], raw["members"])
     fresh = assemble_features(raw["churn_labels"], raw["members"], raw["transactions"], raw["user_logs"])
