@@ -39,6 +39,8 @@ ship_code_by_value()
 # A leaf whose path splits on more distinct features than this would need a
 # 2^k table; such depths do not occur in boosted trees of a few levels.
 MAX_PATH_FEATURES = 20
+BLOCK_ROWS = 1024
+"""Rows handled at once, so that their comparisons with all splits stay small."""
 
 
 @dataclass
@@ -125,21 +127,28 @@ def build_tables(model: TreeModel) -> ShapTables:
 
 def shap_matrix(tables: ShapTables, x: np.ndarray) -> np.ndarray:
     """Shapley values (n, F) for a float matrix x (n, F) in model feature order."""
+    parts = [_shap_block(tables, x[lo:lo + BLOCK_ROWS]) for lo in range(0, len(x), BLOCK_ROWS)]
+    return np.concatenate(parts) if parts else np.zeros((0, tables.num_features))
+
+
+def _shap_block(tables: ShapTables, x: np.ndarray) -> np.ndarray:
+    """The values of a few rows; every array has the rows last, so that each step reads memory in order."""
     n = x.shape[0]
-    xf = np.concatenate([x, np.zeros((n, 1))], axis=1)   # index -1 reads the zero column
-    goes_left = xf[:, tables.node_feature] <= tables.node_threshold[None, :]   # (n, slots)
-    phi = np.zeros((n, tables.num_features + 1))
+    xf = np.concatenate([x.T, np.zeros((1, n))])         # index -1 reads the row of zeros
+    sides = {True: xf[tables.node_feature] <= tables.node_threshold[:, None]}      # (slots, n)
+    sides[False] = ~sides[True]
+    phi = np.zeros((tables.num_features + 1, n))
     for leaf in tables.leaves:
         pattern = np.zeros(n, dtype=np.int64)
         for j, conds in enumerate(leaf.conditions):
-            ok = np.ones(n, dtype=bool)
-            for slot, left in conds:
-                ok &= goes_left[:, slot] if left else ~goes_left[:, slot]
-            pattern |= ok.astype(np.int64) << j
-        contrib = leaf.table[pattern]                     # (n, k)
-        for j, f in enumerate(leaf.features):
-            phi[:, f] += contrib[:, j]
-    return phi[:, :tables.num_features]
+            (slot, left), *more = conds
+            ok = sides[left][slot]
+            for slot, left in more:
+                ok = ok & sides[left][slot]
+            pattern += ok * np.int64(1 << j)
+        for f, impacts in zip(leaf.features.tolist(), leaf.table.T, strict=True):
+            phi[f] += impacts.take(pattern)
+    return phi[:tables.num_features].T
 
 
 def margin_matrix(tables: ShapTables, model: TreeModel, x: np.ndarray) -> np.ndarray:
@@ -185,13 +194,15 @@ def with_impacts(df: DataFrame, tables: ShapTables, key_cols: list[str],
             xs = batch.column("_x")
             flat = xs.flatten().to_numpy(zero_copy_only=False).astype(float)
             x = flat.reshape(-1, width) if width else np.zeros((len(batch), 0))
-            phi = shap_matrix(tables, x) if len(batch) else np.zeros((0, width))
+            phi = shap_matrix(tables, x)
             offsets = pa.array(np.arange(0, (len(batch) + 1) * width, width, dtype=np.int32))
             impacts = pa.ListArray.from_arrays(offsets, pa.array(phi.reshape(-1)))
             cols = [batch.column(k) for k in key_cols] + [impacts]
             yield pa.RecordBatch.from_arrays(cols, names=key_cols + [IMPACTS_COLUMN])
 
-    return keyed.mapInArrow(run, out_schema)
+    # A stored table of few bytes is read by few tasks, but each row costs a look at every leaf.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.repartition(tasks).mapInArrow(run, out_schema)
 
 
 def top_impacts(impacts_col, model: TreeModel, top_n):

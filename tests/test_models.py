@@ -132,6 +132,16 @@ def test_shapley_equals_brute_force(spark, seed):
         assert base + phi[i].sum() == pytest.approx(SH.margin_matrix(tables, model, x[i:i + 1])[0], abs=1e-9)
 
 
+def test_impacts_of_a_small_table_are_shared_among_tasks(spark):
+    """A table read by one task is explained by several, since each row costs a look at every leaf."""
+    stump = {0: TR.Node(0, "a", 0.5, 1, 2, None, 4.0), 1: TR.Node(1, None, None, None, None, -1.0, 1.0), 2: TR.Node(2, None, None, None, None, 1.0, 3.0)}
+    tables = SH.build_tables(TR.TreeModel(["a"], [stump], [0], {}))
+    rows = spark.range(0, 400, 1, 1).select("id", (F.col("id") % 2).alias("a"))
+    found = SH.with_impacts(rows, tables, ["id"], ["a"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 1
+    assert {(r.id, r.impacts[0]) for r in found} == {(i, 0.5 if i % 2 else -1.5) for i in range(400)}
+
+
 def test_numpy_scorer_matches_jvm_scorer(spark, sf0001, monkeypatch):
     model = TR.load_model(read_table(spark, sf0001, "model_trees"), read_table(spark, sf0001, "model_features"))
     rng = np.random.default_rng(1)
