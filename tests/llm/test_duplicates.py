@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapse.llm.components import components, joined_stars
 from lapse.llm.exact_dedup import exact_duplicates
 from lapse.llm.near_dedup import near_duplicates
-from lapse.llm.substring_dedup import kept_words, mark_repeats, remove_repeats
+from lapse.llm.substring_dedup import _possibly_in, kept_words, mark_repeats, remove_repeats
 from lapse.session import cut_lineage
 
 SCHEMA = "doc_id long, text string, id string"
@@ -127,3 +127,13 @@ def test_components_grow_with_later_links(spark):
         stars = cut_lineage(joined_stars(stars, spark.createDataFrame(links[k:k + 30], "a long, b long")))
     whole = components(spark.createDataFrame(links, "a long, b long"))
     assert sorted(map(tuple, stars.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_texts_without_repeats_are_told_apart_before_the_join(spark):
+    """No document with repeats is missed, and hardly another one is taken for one."""
+    docs = spark.range(-3000, 3000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    docs = docs.union(spark.createDataFrame([(None, "text")], "doc_id long, text string"))
+    ids = spark.range(-3000, 3000, 7).withColumnRenamed("id", "__id")
+    found = [r.doc_id for r in _possibly_in(docs, ids, "doc_id").where("__possible").collect()]
+    assert set(range(-3000, 3000, 7)) <= set(found) and len(found) <= 860
+    assert _possibly_in(docs, ids.limit(0), "doc_id").where("not __possible").count() == 6001
