@@ -1,14 +1,17 @@
 """Duplicates and repeated passages against brute force. The texts are made up for the tests."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lapse.llm.components import components, joined_stars
 from lapse.llm.exact_dedup import exact_duplicates
 from lapse.llm.near_dedup import near_duplicates
-from lapse.llm.substring_dedup import _possibly_in, kept_words, mark_repeats, remove_repeats
+from lapse.llm.substring_dedup import _possibly_in, kept_words, mark_repeats, pack, remove_repeats
 from lapse.session import cut_lineage
 
 SCHEMA = "doc_id long, text string, id string"
@@ -137,3 +140,16 @@ def test_texts_without_repeats_are_told_apart_before_the_join(spark):
     found = [r.doc_id for r in _possibly_in(docs, ids, "doc_id").where("__possible").collect()]
     assert set(range(-3000, 3000, 7)) <= set(found) and len(found) <= 860
     assert _possibly_in(docs, ids.limit(0), "doc_id").where("not __possible").count() == 6001
+
+
+def test_packing_texts_does_not_hold_all_their_overlapping_stretches():
+    words = np.random.default_rng(5).integers(0, 10**6, 400_000).astype(str)
+    texts = [" ".join(part) for part in np.split(words, 2000)]
+    ids = pa.array(range(len(texts)))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["id", "text_key", "text"])
+    tracemalloc.start()
+    packed = pack(batch, 13, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(packed["size"].to_pylist()) > 2 * batch.nbytes
+    assert peak < 4 * batch.nbytes
