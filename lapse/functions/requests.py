@@ -22,7 +22,7 @@ Names are kept exactly as written; a repeated name keeps its last value
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TOP_N = 10
@@ -40,54 +40,70 @@ def _type(v: Column) -> Column:
 
 
 def _finite(d: Column) -> Column:
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    """NULL for NULL; NaN counts as larger than infinity."""
+    return F.abs(d) < F.lit(float("inf"))
 
 
 def _is_number(t: Column) -> Column:
     return t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
-def value_is_valid(x: Column) -> Column:
-    t = _type(x)
+def value_as_double(x: Column) -> Column:
+    """A feature value as a finite number, NULL if it is not valid."""
     as_double = F.try_variant_get(x, "$", "double")
     text = F.try_variant_get(x, "$", "string")
     text_num = F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")
-    return (F.when(_is_number(t), _finite(as_double))
-            .when(t == "BOOLEAN", F.lit(True))
-            .when(t == "STRING", F.coalesce(text.rlike(NUMBER_TEXT) & _finite(text_num), F.lit(False)))
-            .otherwise(F.lit(False)))
+    t = _type(x)
+    return (F.when(_is_number(t), F.when(_finite(as_double), as_double))
+            .when(t == "BOOLEAN", F.when(F.try_variant_get(x, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
+            .when(t == "STRING", F.when(text.rlike(NUMBER_TEXT) & _finite(text_num), text_num)))
 
 
-def value_as_double(x: Column) -> Column:
-    t = _type(x)
-    return (F.when(t == "BOOLEAN",
-                   F.when(F.try_variant_get(x, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-            .when(t == "STRING",
-                  F.regexp_replace(F.try_variant_get(x, "$", "string"), r"^\s+|\s+$", "").try_cast("double"))
-            .otherwise(F.try_variant_get(x, "$", "double")))
+def _values(fmap: Column) -> Column:
+    return F.transform_values(fmap, lambda k, x: value_as_double(x))
+
+
+def _all_valid(values: Column) -> Column:
+    return F.forall(F.map_values(values), lambda d: d.isNotNull())
+
 
+def once(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a column that is computed once for a row, however many later columns and filters use it.
 
-def parsed_request_columns(body: Column, endpoint: Column) -> dict[str, Column]:
-    """features (map<string,double>), top_n (int) and reject_reason for one body."""
-    v = whole_json(body)
-    is_object = _type(v).startswith("OBJECT<")
+    The optimizer copies a plain column into each filter and expression above it, but not one that comes out of ``explode``.
+    """
+    return df.select("*", F.explode(F.array(column)).alias(name))
+
+
+def parsed_requests(requests: DataFrame) -> DataFrame:
+    """The requests with features (map<string,double>), top_n (int) and reject_reason of their bodies."""
+    v, fmap, values, top, is_explain = F.col("_v"), F.col("_map"), F.col("_values"), F.col("_top"), F.col("endpoint") == F.lit("explain")
+    parsed = once(once(requests, "_whole", _marked(F.col("body"))), "_v", _unmarked(F.col("_whole"), F.col("body")))
+    read = once(parsed, "_map", F.try_variant_get(v, "$.features", "map<string,variant>"))
+    read = once(read, "_values", _values(fmap))
+    read = read.withColumn("_top", F.try_variant_get(v, "$.top_n", "variant"))
     feats = F.try_variant_get(v, "$.features", "variant")
-    fmap = F.try_variant_get(v, "$.features", "map<string,variant>")
-    top = F.try_variant_get(v, "$.top_n", "variant")
-    top_type = _type(top)
-    top_int = F.try_variant_get(top, "$", "int")
+    top_type, top_int = _type(top), F.try_variant_get(top, "$", "int")
     top_ok = ((top_type.isin(*INTEGER_TYPES) | top_type.rlike(r"^DECIMAL\(\d+,0\)$"))
               & top_int.isNotNull() & (top_int >= 0))
-    is_explain = endpoint == F.lit("explain")
-    reason = (F.when(v.isNull() | ~is_object, F.lit("malformed_json"))
+    reason = (F.when(v.isNull() | ~_type(v).startswith("OBJECT<"), F.lit("malformed_json"))
               .when(feats.isNull(), F.lit("missing_features"))
               .when(F.is_variant_null(feats) | fmap.isNull(), F.lit("bad_features"))
-              .when(~F.forall(F.map_values(fmap), value_is_valid), F.lit("bad_value"))
+              .when(~_all_valid(values), F.lit("bad_value"))
               .when(is_explain & top.isNotNull() & ~F.coalesce(top_ok, F.lit(False)), F.lit("bad_top_n")))
-    ok = reason.isNull()
-    features = F.when(ok, F.transform_values(fmap, lambda k, x: value_as_double(x)))
+    ok = F.col("reject_reason").isNull()
     top_n = F.when(ok & is_explain, F.coalesce(F.when(top.isNotNull(), top_int), F.lit(DEFAULT_TOP_N)))
-    return {"features": features, "top_n": top_n.cast("int"), "reject_reason": reason}
+    return once(read, "reject_reason", reason).select(
+        *requests.columns, F.when(ok, values).alias("features"), top_n.cast("int").alias("top_n"), "reject_reason")
+
+
+def _marked(text: Column) -> Column:
+    """The text as the first item of a JSON list whose second is the text's hash."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _unmarked(both: Column, text: Column) -> Column:
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(both, "$[0]", "variant"))
 
 
 def whole_json(text: Column) -> Column:
@@ -96,17 +112,15 @@ def whole_json(text: Column) -> Column:
     The parser stops after the first value. So the text is read as the first item of a list whose
     second is its hash: if that hash is not the second item, the text held something else.
     """
-    mark = F.xxhash64(text)
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
+    return _unmarked(_marked(text), text)
 
 
 def features_from_json(text: Column) -> Column:
     """The feature map in a JSON text of its own, as the log keeps it; NULL unless it is an object of valid values."""
     v = whole_json(text)
     fmap = F.try_variant_get(v, "$", "map<string,variant>")
-    ok = _type(v).startswith("OBJECT<") & F.forall(F.map_values(fmap), value_is_valid)
-    return F.when(ok, F.transform_values(fmap, lambda k, x: value_as_double(x)))
+    values = _values(fmap)
+    return F.when(_type(v).startswith("OBJECT<") & _all_valid(values), values)
 
 
 def aligned_value(features: Column, name: str) -> Column:

@@ -19,10 +19,7 @@ from lapse.operators import trees as TR
 def validate_requests(spark: SparkSession, requests: DataFrame) -> DataFrame:
     """One row per request row: typed features and top_n, or the first reject reason."""
     RQ.allow_duplicate_keys(spark)
-    cols = RQ.parsed_request_columns(F.col("body"), F.col("endpoint"))
-    return requests.select("request_id", "received_at", "endpoint",
-                           cols["features"].alias("features"), cols["top_n"].alias("top_n"),
-                           cols["reject_reason"].alias("reject_reason"))
+    return RQ.parsed_requests(requests.select("request_id", "received_at", "endpoint", "body")).drop("body")
 
 
 def valid_unique(validated: DataFrame, endpoint: str | None = None) -> DataFrame:

@@ -137,3 +137,10 @@ def test_text_after_the_body_is_malformed(spark):
     checked = RO.validate_requests(spark, spark.createDataFrame(rows, "request_id string, received_at timestamp, endpoint string, body string"))
     assert {r.request_id: r.reject_reason for r in checked.collect()} == {
         "0": None, "1": None, **{str(i): "malformed_json" for i in range(2, 6)}}
+
+
+def test_a_body_is_parsed_once(spark, sf0001):
+    """Filters on the reject reason and all features come from one reading of the body."""
+    valid = RO.validate_requests(spark, read_table(spark, sf0001, "score_requests")).where("reject_reason is null and endpoint = 'single'")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
