@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions import requests as RQ
-from lapse.functions.numeric import sigmoid
 from lapse.operators import shap as SH
 from lapse.operators import trees as TR
 
@@ -41,9 +40,7 @@ def align_features(valid: DataFrame, model_features: list[str]) -> DataFrame:
 
 def score_valid(valid: DataFrame, model: TR.TreeModel, keep=("request_id",)) -> DataFrame:
     """Probability and class of each request from its sparse feature map."""
-    margin = TR.margin_expr(model, value_sql=lambda f: RQ.model_value_sql("features", f, model.categorical))
-    return valid.select(*keep, sigmoid(margin).alias("churn_probability")).withColumn(
-        "churn_prediction", (F.col("churn_probability") >= TR.DECISION_THRESHOLD).cast("int"))
+    return TR.score(valid, model, keep, lambda f: RQ.model_value_sql("features", f, model.categorical))
 
 
 def scored_for_log(valid_single: DataFrame, model: TR.TreeModel) -> DataFrame:

@@ -139,6 +139,19 @@ def test_text_after_the_body_is_malformed(spark):
         "0": None, "1": None, **{str(i): "malformed_json" for i in range(2, 6)}}
 
 
+def test_requests_are_scored_in_batches_by_large_models(spark, sf0001, monkeypatch):
+    """One expression for tens of thousands of nodes takes longer to plan than the requests take to score."""
+    from lapse.operators import trees as TR
+    from lapse.plans.scoring import stored_model
+    model = stored_model(spark, sf0001)
+    valid = RO.valid_unique(RO.validate_requests(spark, read_table(spark, sf0001, "score_requests")), "single")
+    small = {tuple(r) for r in RO.scored_for_log(valid, model).collect()}
+    monkeypatch.setattr(TR, "MAX_EXPRESSION_NODES", 0)
+    scored = RO.scored_for_log(valid, model)
+    assert "MapInArrow" in scored._jdf.queryExecution().executedPlan().toString()
+    assert small and {tuple(r) for r in scored.collect()} == small
+
+
 def test_a_body_is_parsed_once(spark, sf0001):
     """Filters on the reject reason and all features come from one reading of the body."""
     valid = RO.validate_requests(spark, read_table(spark, sf0001, "score_requests")).where("reject_reason is null and endpoint = 'single'")
