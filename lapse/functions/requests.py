@@ -3,7 +3,7 @@
 A body is parsed with ``try_parse_json`` into a VARIANT; its shape is
 read with ``schema_of_variant`` and each feature value is checked and
 converted inside the row with higher-order functions. Nothing leaves the
-JVM and no row is exploded.
+JVM, and each body is parsed once.
 
 Rules, first failing wins:
 
